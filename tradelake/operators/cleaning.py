@@ -183,12 +183,12 @@ def clean_trades(
     raw = unmark_fields(df.select(*ids, *TRADE_FIELDS, *extra))
     raw = handle_null_timestamps(raw, null_timestamp_mode, fill_value)
     parsed = with_parsed(raw, extra_formats)
-    kept = parsed.where(
+    keep_row = (
         F.col("ts").isNotNull() & F.col("qty").isNotNull() & F.col("px").isNotNull()
         & in_set(F.col("tier"), KNOWN_TIERS)
     )
-    return kept.select(
-        *ids,
+    record = F.struct(
+        *[F.col(c) for c in ids],
         F.col("ts").alias("timestamp"),
         F.col("uid").alias("user_id"),
         F.col("tier").alias("client_type"),
@@ -198,8 +198,13 @@ def clean_trades(
         F.col("px").alias("price"),
         week_start("ts", week_anchor).alias("week_start_date"),
         signed_cashflow("px", "qty", "side_norm").alias("cashflow"),
-        *extra,
+        *[F.col(c) for c in extra],
     )
+    # Emit each kept row through a 0-or-1 element generator instead of a
+    # Filter: Catalyst pushes a filter below the projection by inlining it,
+    # which would parse every timestamp, quantity and price twice. Here each
+    # field is parsed once per row, inside one generated code stage.
+    return parsed.select(F.inline(F.filter(F.array(record), lambda r: keep_row)))
 
 
 def rejected_rows(df: DataFrame, extra_formats: Sequence[str] = ()) -> DataFrame:

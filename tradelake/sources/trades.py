@@ -65,9 +65,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that arrives as fewer splits than the session has
+    cores over all of them (round robin).
+
+    Text parsing is CPU-bound; a small table stored as one large row group
+    would otherwise be parsed by a single task. An input with at least as
+    many splits as cores - every large scan - is returned unchanged, so big
+    inputs are never reshuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_trade_rows(spark: SparkSession, folder: str, name: str = "trade_rows") -> DataFrame:
     """Landed trade lines with normalised headers, required fields checked."""
-    return require_columns(read_table(spark, folder, name))
+    return spread_small_input(require_columns(read_table(spark, folder, name)))
 
 
 def raw_trades(df: DataFrame, keep=("row_id",)) -> DataFrame:
