@@ -370,3 +370,10 @@ MISSING_COVERAGE_SYMBOL_WEEK_SQL = (
     " WHERE l.listed_on <= w.week_start_date + 6 AND (l.delisted_on IS NULL OR l.delisted_on >= w.week_start_date)"
     " AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.symbol = l.symbol AND s.week_start_date = w.week_start_date)"
 )
+
+LANDING_DAY_QUALITY_SQL = (
+    f"WITH {_LATE_CTES}\nSELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,"
+    " CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected_rows,"
+    " CAST(count(*) FILTER (WHERE " + " OR ".join(f"({p})" for p in RULE_PREDICATES_SQL.values())
+    + ") AS BIGINT) AS flagged_rows FROM reasoned GROUP BY 1"
+)

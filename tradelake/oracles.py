@@ -63,6 +63,7 @@ STATEMENTS = {
     "quality_gates": monitoring.QUALITY_GATES_SQL,
     "lateness_freshness": monitoring.LATENESS_FRESHNESS_SQL,
     "file_quality_summary": monitoring.FILE_QUALITY_SUMMARY_SQL,
+    "landing_day_quality": monitoring.LANDING_DAY_QUALITY_SQL,
     "metric_spikes": monitoring.METRIC_SPIKES_SQL,
     "missing_coverage_tier_week": monitoring.MISSING_COVERAGE_TIER_WEEK_SQL,
     "missing_coverage_symbol_week": monitoring.MISSING_COVERAGE_SYMBOL_WEEK_SQL,
