@@ -348,7 +348,7 @@ def csv_report_sink(spark, folder):
 def etl_run(spark, folder):
     """The batch job in drop mode with PnL on; returns its summary row."""
     out = job_folder(spark, "etl_run")
-    return run_etl(trades(spark, folder), out, null_timestamp_mode="drop", include_pnl=True)
+    return run_etl(trades(spark, folder), out, null_timestamp_mode="drop", include_pnl=True, as_of=AS_OF)
 
 
 def layered_tables(spark, folder):

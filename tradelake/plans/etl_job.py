@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.operators.aggregates import weekly_trades
 from tradelake.operators.cleaning import check_mode, clean_trades
 from tradelake.operators.reports import symbol_volume, top_clients, weekly_volume_by_tier
+from tradelake.operators.validation import validation_report
 from tradelake.plans.storage import store_table, write_report
 from tradelake.sources.csv_files import read_trade_csv
 from tradelake.sources.trades import require_columns
@@ -28,6 +29,7 @@ class EtlOutputs:
     top_clients: str
     weekly_volume: str
     symbol_volume: str
+    validation: str
 
 
 def outputs_under(folder: str) -> EtlOutputs:
@@ -37,6 +39,7 @@ def outputs_under(folder: str) -> EtlOutputs:
         top_clients=f"{folder}/top_clients.csv",
         weekly_volume=f"{folder}/weekly_volume_by_tier",
         symbol_volume=f"{folder}/symbol_volume",
+        validation=f"{folder}/validation_report",
     )
 
 
@@ -57,13 +60,15 @@ def run_etl(
     include_pnl: bool = True,
     tier: str = "bronze",
     k: int = 3,
+    as_of=None,
 ) -> DataFrame:
     """Clean and aggregate ``raw``, store the aggregate (replacing it), then
     derive the top-clients CSV, weekly volume per tier and symbol volume
     from the stored table. Returns one summary row of output row counts.
 
-    Absent required columns and bad arguments fail before anything is
-    written; in ``error`` mode a missing timestamp fails before any write
+    The format validation report is written next to them, kept apart: it
+    removes no rows. Absent required columns and bad arguments fail before
+    anything is written; in ``error`` mode a missing timestamp fails before any write
     too. Every output is replaced, so a rerun gives the same files.
     """
     check_mode(null_timestamp_mode, fill_value)
@@ -72,6 +77,7 @@ def run_etl(
     out = outputs_under(out_folder)
     clean = clean_trades(raw, null_timestamp_mode, fill_value)
     agg = store_table(weekly_trades(clean, include_pnl), out.aggregate)
+    store_table(validation_report(raw, as_of), out.validation)
     top = top_clients(agg, tier=tier, k=k, include_pnl=include_pnl)
     write_report(top, out.top_clients)
     weekly = store_table(weekly_volume_by_tier(agg), out.weekly_volume)
@@ -98,6 +104,7 @@ def main(argv=None) -> None:
     ap.add_argument("--no-pnl", action="store_true")
     ap.add_argument("--tier", default="bronze")
     ap.add_argument("--top", type=int, default=3)
+    ap.add_argument("--as-of", default=None, help="reference time for future-dated rows (default: now, UTC)")
     args = ap.parse_args(argv)
     check_mode(args.null_timestamps, args.fill_value)
     from tradelake.session import build_session
@@ -105,7 +112,7 @@ def main(argv=None) -> None:
     spark = build_session("tradelake-etl")
     summary = run_etl(
         read_input(spark, args.input, args.format), args.out, args.null_timestamps, args.fill_value,
-        not args.no_pnl, args.tier, args.top,
+        not args.no_pnl, args.tier, args.top, args.as_of,
     ).first().asDict()
     print(json.dumps(summary))
 
