@@ -325,3 +325,10 @@ PROFILE_REPORT_SQL = (
     + " AND ".join(f"{f} IS NOT NULL" for f in TRADE_FIELDS)
     + ") AS duplicate_rows FROM raw"
 )
+
+DESCRIBE_SQL = _W + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS stddev,"
+    " min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,"
+    f" max(v) AS max FROM (SELECT CAST({expr} AS DOUBLE) AS v FROM parsed)"
+    for name, expr in (("user_id", "uid"), ("quantity", "qty"), ("price", "px"))
+)

@@ -57,6 +57,7 @@ STATEMENTS = {
     "preview": profiling.PREVIEW_SQL,
     "table_shape": profiling.TABLE_SHAPE_SQL,
     "profile_report": profiling.PROFILE_REPORT_SQL,
+    "describe": profiling.DESCRIBE_SQL,
     "null_rates": monitoring.NULL_RATES_SQL,
     "parse_error_rates": monitoring.PARSE_ERROR_RATES_SQL,
     "drop_funnel": monitoring.DROP_FUNNEL_SQL,
