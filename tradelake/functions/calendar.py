@@ -9,8 +9,8 @@ from tradelake.functions.text import _col
 
 WEEKDAYS = ("MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN")
 
-# Weeks start on Tuesday by default: the original job took the start of a
-# week period that ends on Monday.
+# Weeks start on Tuesday by default (a week period ending on Monday), which
+# keeps stored weekly marts comparable; "MON" gives calendar weeks.
 DEFAULT_WEEK_START = "TUE"
 
 

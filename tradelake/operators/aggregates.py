@@ -2,9 +2,10 @@
 
 The weekly aggregate groups clean rows by week, tier, user and symbol. Groups
 whose user or symbol is NULL are kept (their volume counts) but get a NULL
-PnL, as the original job's left join of two group-bys produced. Here that is
-one aggregation - one partial/final HashAggregate pair around one exchange -
-instead of two group-bys and a join.
+PnL: cashflow is only attributed to a known user and symbol. Volume, count,
+mean price and PnL come from one aggregation - one partial/final
+HashAggregate pair around one exchange - rather than separate group-bys
+joined afterwards.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def weekly_pnl(clean: DataFrame) -> DataFrame:
 
 
 def weekly_aggregate_strict(clean_complete: DataFrame) -> DataFrame:
-    """The notebook's aggregate over rows with every key known: volume, PnL
-    and count per (week, tier, user, symbol), no mean price."""
+    """The strict weekly aggregate over rows with every key known: volume,
+    PnL and count per (week, tier, user, symbol), no mean price."""
     return (
         clean_complete.where(F.col("user_id").isNotNull())
         .groupBy(*WEEK_KEYS)

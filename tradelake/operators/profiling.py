@@ -215,7 +215,7 @@ def rows_with_nulls(df: DataFrame, fields: Sequence[str] = TRADE_FIELDS) -> Data
 
 
 def profile_report(df: DataFrame, marker: str = "not_a_date", fields: Sequence[str] = TRADE_FIELDS) -> DataFrame:
-    """The notebook profile in one scan: shape, whether and how many cells
+    """The raw-table profile in one scan: shape, whether and how many cells
     are missing, and - over rows with no missing field - marker cells and
     repeated rows.
 
