@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.aggregates import weekly_trades
-from tradelake.operators.cleaning import clean_trades
+from tradelake.functions.calendar import week_start
+from tradelake.operators.cleaning import clean_trades, parsed_trades
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _instant(mark) -> "F.Column":
@@ -56,7 +59,7 @@ class WeeklyMart:
     # -- state -------------------------------------------------------------
     def mark(self) -> dt.datetime | None:
         try:
-            row = self.spark.read.json(self.mark_path).first()
+            row = self.spark.read.schema("mark string").json(self.mark_path).first()
         except Exception:
             return None
         if row is None:
@@ -117,11 +120,18 @@ class WeeklyMart:
         if mark is None:
             raise RuntimeError("the mart has no mark yet; build it first")
         new_rows = landed_between(raw, mark, upto)
-        new_mark = self._max_landed(new_rows)
-        if new_mark is None:
+        # One pass over the new rows gives both the next mark and how many
+        # weeks their clean rows touch.
+        p = parsed_trades(new_rows, keep=("row_id", "ingested_at"))
+        summary = p.agg(
+            F.max(F.unix_micros("ingested_at")).alias("m"),
+            F.count_distinct(F.when(F.col("reason").isNull(), week_start("ts"))).alias("weeks"),
+        ).first()
+        if summary["m"] is None:
             return 0
+        new_mark = _EPOCH + dt.timedelta(microseconds=summary["m"])
+        n_touched = summary["weeks"]
         touched = clean_trades(new_rows).select("week_start_date").distinct()
-        n_touched = touched.count()
         if n_touched:
             # Weeks are a calendar-sized set (one row per week), safe to
             # broadcast; the clean rows are filtered by semi join on it.
