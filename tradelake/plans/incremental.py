@@ -1,13 +1,23 @@
 """Incremental refresh of the stored weekly mart.
 
-The mart is stored partitioned by week. A refresh reads only rows landed
-after the stored high-water mark, finds the weeks their clean rows fall in,
-recomputes exactly those weeks from every clean row landed up to the new
-mark, and replaces only those week partitions (dynamic partition
-overwrite). Means cannot be merged, so a touched week is always recomputed
-whole. The mark is written after the mart, so a run that stops half way
-is simply repeated: the recompute is deterministic and a rerun with no new
-rows changes nothing.
+A mart folder holds three things:
+
+* ``clean``: the clean rows it was built from, partitioned by week and by
+  the refresh that landed them (``landed_after``: the mark the refresh
+  started from, or ``initial``);
+* ``data``: the weekly aggregate, partitioned by week;
+* ``_mark``: the high-water mark on ``ingested_at``.
+
+A refresh reads only raw rows landed after the mark, cleans them and adds
+them to the clean layer, then recomputes exactly the weeks they touch from
+those weeks' clean partitions (partition pruning, never a full re-read) and
+replaces only those week partitions of the mart (dynamic partition
+overwrite). Means cannot be merged, so a touched week is recomputed whole.
+
+Every write is keyed so that repeating it replaces rather than adds: new
+clean rows go to partitions named after the mark the refresh started from,
+and the mark is written last. A refresh that stops half way is simply run
+again; a refresh with nothing new changes nothing.
 """
 
 from __future__ import annotations
@@ -18,11 +28,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.aggregates import weekly_trades
-from tradelake.functions.calendar import week_start
-from tradelake.operators.cleaning import clean_trades, parsed_trades
+from tradelake.operators.aggregates import WEEK_KEYS, weekly_trades
+from tradelake.operators.cleaning import clean_trades
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+INITIAL_BATCH = "initial"
+MART_COLUMNS = (*WEEK_KEYS, "total_volume", "trade_count", "avg_price", "total_pnl")
 
 
 def _instant(mark) -> "F.Column":
@@ -34,7 +45,9 @@ def _instant(mark) -> "F.Column":
 
 def landed_between(raw: DataFrame, after=None, upto=None, column: str = "ingested_at") -> DataFrame:
     """Rows with ``after`` < landing time <= ``upto`` (instants compared as
-    instants, so the session zone does not matter)."""
+    instants, so the session zone does not matter). The bounds are plain
+    comparisons on the column, so Parquet min/max statistics can skip
+    files and row groups landed outside the range."""
     cond = F.lit(True)
     if after is not None:
         cond = cond & (F.col(column) > _instant(after))
@@ -43,17 +56,22 @@ def landed_between(raw: DataFrame, after=None, upto=None, column: str = "ingeste
     return raw.where(cond)
 
 
+def _batch_key(mark: dt.datetime) -> str:
+    return "after-" + _as_utc(mark).strftime("%Y%m%dT%H%M%S%f")
+
+
 class WeeklyMart:
-    """A weekly mart at ``path`` with its high-water mark in ``path``/_mark.
+    """A weekly mart at ``path`` (see the module notes for its layout).
 
-    ``raw`` is the landed table (it needs ``ingested_at``); all cleaning
-    parameters are the clean layer's defaults (drop mode, Tuesday weeks).
+    ``raw`` is the landed table (it needs ``ingested_at``); cleaning uses
+    the clean layer's defaults (drop mode, Tuesday weeks).
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.data_path = f"{self.path}/data"
+        self.clean_path = f"{self.path}/clean"
         self.mark_path = f"{self.path}/_mark"
 
     # -- state -------------------------------------------------------------
@@ -62,28 +80,42 @@ class WeeklyMart:
             row = self.spark.read.schema("mark string").json(self.mark_path).first()
         except Exception:
             return None
-        if row is None:
+        if row is None or row["mark"] is None:
             return None
         return dt.datetime.fromisoformat(row["mark"])
 
     def _write_mark(self, mark: dt.datetime) -> None:
-        payload = json.dumps({"mark": mark.isoformat()})
+        payload = json.dumps({"mark": _as_utc(mark).isoformat()})
         self.spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(
             self.mark_path
         )
 
     def read(self) -> DataFrame:
+        """The mart as stored."""
         df = self.spark.read.parquet(self.data_path)
-        cols = ["week_start_date", "client_type", "user_id", "symbol", "total_volume", "trade_count", "avg_price",
-                "total_pnl"]
-        return df.withColumn("week_start_date", F.col("week_start_date").cast("date")).select(*cols)
+        return df.withColumn("week_start_date", F.col("week_start_date").cast("date")).select(*MART_COLUMNS)
+
+    def clean_layer(self) -> DataFrame:
+        """The stored clean rows, with their ``landed_after`` batch key."""
+        df = self.spark.read.option("basePath", self.clean_path).parquet(self.clean_path)
+        return df.withColumn("week_start_date", F.col("week_start_date").cast("date"))
 
     # -- writes ------------------------------------------------------------
-    def _write_weeks(self, agg: DataFrame) -> None:
+    def _write_clean(self, clean: DataFrame, batch: str, mode: str) -> None:
+        (
+            clean.withColumn("landed_after", F.lit(batch))
+            .repartition("week_start_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", mode)
+            .partitionBy("week_start_date", "landed_after")
+            .parquet(self.clean_path)
+        )
+
+    def _write_weeks(self, agg: DataFrame, mode: str) -> None:
         (
             agg.repartition("week_start_date")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", mode)
             .partitionBy("week_start_date")
             .parquet(self.data_path)
         )
@@ -93,22 +125,16 @@ class WeeklyMart:
         v = raw.agg(F.max(F.unix_micros("ingested_at")).alias("m")).first()["m"]
         if v is None:
             return None
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=v)
+        return _EPOCH + dt.timedelta(microseconds=v)
 
     def build(self, raw: DataFrame, upto) -> int:
-        """Build the mart from rows landed up to ``upto``; store ``upto`` as
-        the mark. Returns the number of weeks written."""
-        landed = landed_between(raw, None, upto)
-        clean = clean_trades(landed)
-        agg = weekly_trades(clean)
-        weeks = clean.select("week_start_date").distinct().count()
-        (
-            agg.repartition("week_start_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("week_start_date")
-            .parquet(self.data_path)
-        )
+        """Build the clean layer and the mart from rows landed up to
+        ``upto``, replacing any earlier content; store ``upto`` as the mark.
+        Returns the number of weeks in the mart."""
+        self._write_clean(clean_trades(landed_between(raw, None, upto)), INITIAL_BATCH, "static")
+        clean = self.clean_layer()
+        self._write_weeks(weekly_trades(clean.drop("landed_after")), "static")
+        weeks = self.read().select("week_start_date").distinct().count()
         self._write_mark(_as_utc(upto))
         return weeks
 
@@ -120,27 +146,23 @@ class WeeklyMart:
         if mark is None:
             raise RuntimeError("the mart has no mark yet; build it first")
         new_rows = landed_between(raw, mark, upto)
-        # One pass over the new rows gives both the next mark and how many
-        # weeks their clean rows touch.
-        p = parsed_trades(new_rows, keep=("row_id", "ingested_at"))
-        summary = p.agg(
-            F.max(F.unix_micros("ingested_at")).alias("m"),
-            F.count_distinct(F.when(F.col("reason").isNull(), week_start("ts"))).alias("weeks"),
-        ).first()
-        if summary["m"] is None:
+        new_mark = self._max_landed(new_rows)
+        if new_mark is None:
             return 0
-        new_mark = _EPOCH + dt.timedelta(microseconds=summary["m"])
-        n_touched = summary["weeks"]
-        touched = clean_trades(new_rows).select("week_start_date").distinct()
-        if n_touched:
-            # Weeks are a calendar-sized set (one row per week), safe to
-            # broadcast; the clean rows are filtered by semi join on it.
-            scope = clean_trades(landed_between(raw, None, new_mark)).join(
-                F.broadcast(touched), "week_start_date", "left_semi"
-            )
-            self._write_weeks(weekly_trades(scope))
+        batch = _batch_key(mark)
+        self._write_clean(clean_trades(new_rows), batch, "dynamic")
+        layer = self.clean_layer()
+        # The weeks this batch touched: one row per calendar week, so the
+        # list is small and becomes a literal partition filter below.
+        touched = [
+            r[0] for r in layer.where(F.col("landed_after") == F.lit(batch))
+            .select("week_start_date").distinct().collect()
+        ]
+        if touched:
+            scope = layer.where(F.col("week_start_date").isin(touched)).drop("landed_after")
+            self._write_weeks(weekly_trades(scope), "dynamic")
         self._write_mark(new_mark)
-        return n_touched
+        return len(touched)
 
 
 def _as_utc(mark) -> dt.datetime:
