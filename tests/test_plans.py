@@ -65,3 +65,25 @@ def test_profiles_are_single_scans(raw):
     for df in (profiling.null_counts(raw), profiling.null_share(raw), monitoring.drop_funnel(raw)):
         plan = plan_of(df)
         assert plan.count("FileScan") == 1 or plan.count("Scan parquet") == 1
+
+
+def test_reports_from_clean_rows_skip_the_weekly_shuffle(raw):
+    clean = cleaning.clean_trades(raw)
+    plan = plan_of(reports.top_clients_from_clean(clean))
+    assert plan.count("Exchange") == 1 and "TakeOrderedAndProject" in plan
+    assert plan_of(reports.symbol_volume_from_clean(clean)).count("Exchange hashpartitioning") == 1
+
+
+def test_reports_from_clean_equal_reports_from_the_aggregate(raw):
+    clean = cleaning.clean_trades(raw)
+    agg = aggregates.weekly_trades(clean)
+
+    def rows(df):
+        return sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()),
+                      key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    assert rows(reports.client_totals_from_clean(clean)) == rows(reports.client_totals(agg))
+    assert rows(reports.top_clients_per_tier_from_clean(clean)) == rows(reports.top_clients_per_tier(agg))
+    assert rows(reports.weekly_volume_by_tier_from_clean(clean)) == rows(reports.weekly_volume_by_tier(agg))
+    assert rows(reports.symbol_volume_from_clean(clean)) == rows(reports.symbol_volume(agg))
+    assert rows(reports.tier_week_metrics_from_clean(clean)) == rows(monitoring.tier_week_metrics(agg))

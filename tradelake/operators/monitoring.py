@@ -158,15 +158,18 @@ def tier_week_metrics(agg: DataFrame) -> DataFrame:
     )
 
 
-def metric_spikes(agg: DataFrame, threshold: float = 0.5, metrics=("volume", "trade_count", "pnl")) -> DataFrame:
+def metric_spikes(agg: DataFrame, threshold: float = 0.5, metrics=("volume", "trade_count", "pnl"),
+                  tier_weeks: DataFrame | None = None) -> DataFrame:
     """Tier-weeks whose metric moved by more than ``threshold`` (relative to
     the absolute previous value) against the same tier exactly seven days
     earlier. Weeks whose previous week has no data are not compared.
 
-    The tier-week table has one row per tier and calendar week, so the lag
+    ``tier_weeks`` may hold the per tier-week metrics already (for example
+    from clean rows); otherwise they are rolled up from ``agg``. The
+    tier-week table has one row per tier and calendar week, so the lag
     window over each tier is small whatever the trade volume.
     """
-    tw = tier_week_metrics(agg)
+    tw = tier_weeks if tier_weeks is not None else tier_week_metrics(agg)
     w = Window.partitionBy("client_type").orderBy("week_start_date")
     prev_week = F.lag("week_start_date").over(w)
     with_prev = tw.select(

@@ -109,6 +109,67 @@ def report_labels(weekly_volume: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# The same reports straight from clean rows. The weekly aggregate's shuffle
+# carries about one row per trade; these roll up with map-side combine to
+# one row per task and user, tier-week or symbol before the shuffle, so
+# they are the cheaper plan whenever the aggregate is not already stored.
+# PnL follows the aggregate's rule: only rows with a known user and symbol
+# contribute.
+
+def _known_pnl():
+    return F.when(F.col("user_id").isNotNull() & F.col("symbol").isNotNull(), F.col("cashflow"))
+
+
+def client_totals_from_clean(clean: DataFrame, by=("user_id",)) -> DataFrame:
+    """Per known user (and any extra ``by`` keys): volume and net cashflow,
+    0 when no row has a known symbol."""
+    return (
+        clean.where(F.col("user_id").isNotNull())
+        .groupBy(*by)
+        .agg(
+            F.sum("quantity").alias("total_volume"),
+            F.coalesce(F.sum(_known_pnl()), F.lit(0.0)).alias("total_pnl"),
+        )
+    )
+
+
+def top_clients_from_clean(clean: DataFrame, tier: str = "bronze", k: int = 3) -> DataFrame:
+    """:func:`top_clients` computed from clean rows in one small shuffle."""
+    totals = client_totals_from_clean(clean.where(F.col("client_type") == F.lit(tier)))
+    return totals.orderBy(F.desc("total_volume"), F.asc("user_id")).limit(k)
+
+
+def top_clients_per_tier_from_clean(clean: DataFrame, tiers: Sequence[str] = KNOWN_TIERS, k: int = 3) -> DataFrame:
+    """:func:`top_clients_per_tier` computed from clean rows."""
+    totals = client_totals_from_clean(clean.where(F.col("client_type").isin(*tiers)), by=("client_type", "user_id"))
+    w = Window.partitionBy("client_type").orderBy(F.desc("total_volume"), F.asc("user_id"))
+    return (
+        totals.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("client_type", "rank", "user_id", "total_volume", "total_pnl")
+    )
+
+
+def weekly_volume_by_tier_from_clean(clean: DataFrame) -> DataFrame:
+    """:func:`weekly_volume_by_tier` computed from clean rows."""
+    return clean.groupBy("client_type", "week_start_date").agg(F.sum("quantity").alias("total_volume"))
+
+
+def symbol_volume_from_clean(clean: DataFrame) -> DataFrame:
+    """:func:`symbol_volume` computed from clean rows."""
+    return clean.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.sum("quantity").alias("total_volume"))
+
+
+def tier_week_metrics_from_clean(clean: DataFrame) -> DataFrame:
+    """Volume, trade count and PnL per (client_type, week_start_date)."""
+    return clean.groupBy("client_type", "week_start_date").agg(
+        F.sum("quantity").alias("volume"),
+        F.count(F.lit(1)).cast("double").alias("trade_count"),
+        F.sum(_known_pnl()).alias("pnl"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results.
 

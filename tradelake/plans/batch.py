@@ -163,17 +163,17 @@ def group_count_approx(spark, folder):
 
 
 def client_totals(spark, folder):
-    return reports.client_totals(weekly(spark, folder))
+    return reports.client_totals_from_clean(clean(spark, folder))
 
 
 def top_clients(spark, folder):
     """The three bronze users with the largest traded volume and their net
     cashflow."""
-    return reports.top_clients(weekly(spark, folder), tier="bronze", k=3)
+    return reports.top_clients_from_clean(clean(spark, folder), tier="bronze", k=3)
 
 
 def top_clients_per_tier(spark, folder):
-    return reports.top_clients_per_tier(weekly(spark, folder))
+    return reports.top_clients_per_tier_from_clean(clean(spark, folder))
 
 
 def tier_filter(spark, folder):
@@ -181,19 +181,19 @@ def tier_filter(spark, folder):
 
 
 def weekly_volume_by_tier(spark, folder):
-    return reports.weekly_volume_by_tier(weekly(spark, folder))
+    return reports.weekly_volume_by_tier_from_clean(clean(spark, folder))
 
 
 def symbol_volume(spark, folder):
-    return reports.symbol_volume(weekly(spark, folder))
+    return reports.symbol_volume_from_clean(clean(spark, folder))
 
 
 def symbols_by_volume(spark, folder):
-    return reports.symbols_by_volume(reports.symbol_volume(weekly(spark, folder)))
+    return reports.symbols_by_volume(reports.symbol_volume_from_clean(clean(spark, folder)))
 
 
 def report_labels(spark, folder):
-    return reports.report_labels(reports.weekly_volume_by_tier(weekly(spark, folder)))
+    return reports.report_labels(reports.weekly_volume_by_tier_from_clean(clean(spark, folder)))
 
 
 # -- validation ------------------------------------------------------------
@@ -308,7 +308,8 @@ def drop_funnel(spark, folder):
 
 
 def metric_spikes(spark, folder):
-    return monitoring.metric_spikes(weekly(spark, folder), threshold=0.5)
+    tier_weeks = reports.tier_week_metrics_from_clean(clean(spark, folder))
+    return monitoring.metric_spikes(None, threshold=0.5, tier_weeks=tier_weeks)
 
 
 def missing_coverage_tier_week(spark, folder):
