@@ -2,6 +2,7 @@
 pruning, layered tables and the incremental refresh."""
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -18,6 +19,23 @@ def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def assert_same_rows(got_df, exp_df):
+    """Same rows; floating sums may differ in the last bits because they
+    are added in another order."""
+    def key(r):
+        return tuple((x is None, round(x, 4) if isinstance(x, float) else str(x)) for x in r)
+
+    got = sorted((tuple(r) for r in got_df.collect()), key=key)
+    exp = sorted((tuple(r) for r in exp_df.collect()), key=key)
+    assert len(got) == len(exp)
+    for g, e in zip(got, exp):
+        for a, b in zip(g, e):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (g, e)
+            else:
+                assert a == b, (g, e)
+
+
 def test_store_table_replaces(spark, tmp_path):
     agg = batch.weekly_trades(spark, data_dir("sf0.001"))
     path = str(tmp_path / "weekly")
@@ -76,7 +94,7 @@ def test_etl_job_outputs_and_rerun(spark, tmp_path):
     paths = outputs_under(out)
     agg = batch.weekly_trades(spark, data_dir("sf0.01"))
     assert s1.aggregate_rows == agg.count() and s1.top_clients_rows == 3
-    assert sorted_rows(spark.read.parquet(paths.symbol_volume)) == sorted_rows(reports.symbol_volume(agg))
+    assert_same_rows(spark.read.parquet(paths.symbol_volume), reports.symbol_volume(agg))
 
 
 def test_etl_writes_nothing_without_required_columns(spark, tmp_path):
@@ -108,10 +126,11 @@ def test_incremental_refresh_equals_rebuild_and_is_idempotent(spark, tmp_path):
     touched = mart.refresh(raw)
     assert touched > 0
     full = aggregates.weekly_trades(cleaning.clean_trades(raw))
-    assert sorted_rows(mart.read()) == sorted_rows(full)
+    assert_same_rows(mart.read(), full)
+    before = sorted_rows(mart.read())
     mark = mart.mark()
     assert mart.refresh(raw) == 0 and mart.mark() == mark
-    assert sorted_rows(mart.read()) == sorted_rows(full)
+    assert sorted_rows(mart.read()) == before
 
 
 def test_refresh_rounds_end_at_full_rebuild(spark, tmp_path):
@@ -120,5 +139,5 @@ def test_refresh_rounds_end_at_full_rebuild(spark, tmp_path):
     rounds = refresh_rounds(raw, path, dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)).collect()
     full = aggregates.weekly_trades(cleaning.clean_trades(raw))
     assert rounds[-1].mart_rows == full.count()
-    assert sorted_rows(WeeklyMart(spark, path).read()) == sorted_rows(full)
+    assert_same_rows(WeeklyMart(spark, path).read(), full)
     assert all(a.mark < b.mark for a, b in zip(rounds, rounds[1:]))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.aggregates import WEEK_KEYS, weekly_trades
 from tradelake.operators.cleaning import clean_trades
+from tradelake.plans.storage import cluster_by_week
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 INITIAL_BATCH = "initial"
@@ -103,8 +104,7 @@ class WeeklyMart:
     # -- writes ------------------------------------------------------------
     def _write_clean(self, clean: DataFrame, batch: str, mode: str) -> None:
         (
-            clean.withColumn("landed_after", F.lit(batch))
-            .repartition("week_start_date")
+            cluster_by_week(clean.withColumn("landed_after", F.lit(batch)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", mode)
             .partitionBy("week_start_date", "landed_after")
@@ -113,7 +113,7 @@ class WeeklyMart:
 
     def _write_weeks(self, agg: DataFrame, mode: str) -> None:
         (
-            agg.repartition("week_start_date")
+            cluster_by_week(agg)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", mode)
             .partitionBy("week_start_date")

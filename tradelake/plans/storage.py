@@ -43,16 +43,28 @@ def with_period_columns(clean: DataFrame) -> DataFrame:
     )
 
 
-def write_partitioned_clean(clean: DataFrame, path: str) -> None:
+def cluster_by_week(df: DataFrame, files_per_week: int = 8) -> DataFrame:
+    """Cluster rows by week before a week-partitioned write, spread over up
+    to ``files_per_week`` tasks per week.
+
+    Clustering keeps the file count near weeks x ``files_per_week`` instead
+    of tasks x weeks; the spread is a hash of the whole row, so a week
+    holding a third of all rows is still written by several tasks, and a
+    retried task sends every row to the same place as before.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_week))
+    return df.repartition("week_start_date", salt)
+
+
+def write_partitioned_clean(clean: DataFrame, path: str, files_per_week: int = 8) -> None:
     """Store clean rows partitioned by year, month and week start.
 
-    Rows are first clustered by week so each task writes few partition
-    folders; dynamic partition overwrite replaces only the weeks present, so
-    a rerun or a late batch rewrites exactly its own partitions.
+    Rows are clustered by week (see :func:`cluster_by_week`); dynamic
+    partition overwrite replaces only the weeks present, so a rerun or a
+    late batch rewrites exactly its own partitions.
     """
     (
-        with_period_columns(clean)
-        .repartition("week_start_date")
+        cluster_by_week(with_period_columns(clean), files_per_week)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month", "week_start_date")
