@@ -266,6 +266,29 @@ def landing_day_quality(df: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def resent_trades(df: DataFrame, fields: Sequence[str] = (*TRADE_FIELDS, "memo")) -> DataFrame:
+    """Trades landed more than once under different row ids (re-sent in a
+    later file): one row per signature - the trade fields and memo as
+    written, NULL equal to NULL - seen with at least two distinct row ids.
+
+    Columns: the signature, first_row_id, row_ids (distinct ids), lines
+    (landed lines, exact copies included), first_ingested_at,
+    last_ingested_at and resend_delay_seconds between them. One grouping
+    with map-side combine; no pairs of lines are formed.
+    """
+    grouped = df.groupBy(*fields).agg(
+        F.min("row_id").alias("first_row_id"),
+        F.count_distinct("row_id").alias("row_ids"),
+        F.count(F.lit(1)).alias("lines"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+    delay = F.floor(
+        (F.unix_micros("last_ingested_at") - F.unix_micros("first_ingested_at")) / F.lit(1_000_000.0)
+    ).cast("long")
+    return grouped.where(F.col("row_ids") > 1).withColumn("resend_delay_seconds", delay)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results (as_of 2025-06-30 00:00:00).
 
@@ -380,3 +403,11 @@ LANDING_DAY_QUALITY_SQL = (
     " CAST(count(*) FILTER (WHERE " + " OR ".join(f"({p})" for p in RULE_PREDICATES_SQL.values())
     + ") AS BIGINT) AS flagged_rows FROM reasoned GROUP BY 1"
 )
+
+RESENT_TRADES_SQL = (
+    "SELECT " + ", ".join(TRADE_FIELDS) + ", memo, min(row_id) AS first_row_id,"
+    " CAST(count(DISTINCT row_id) AS BIGINT) AS row_ids, CAST(count(*) AS BIGINT) AS lines,"
+    " min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,"
+    " CAST(floor((epoch_us(max(ingested_at)) - epoch_us(min(ingested_at))) / 1000000.0) AS BIGINT)"
+    " AS resend_delay_seconds FROM trade_rows GROUP BY ALL HAVING count(DISTINCT row_id) > 1"
+)

@@ -65,6 +65,7 @@ STATEMENTS = {
     "lateness_freshness": monitoring.LATENESS_FRESHNESS_SQL,
     "file_quality_summary": monitoring.FILE_QUALITY_SUMMARY_SQL,
     "landing_day_quality": monitoring.LANDING_DAY_QUALITY_SQL,
+    "resent_trades": monitoring.RESENT_TRADES_SQL,
     "metric_spikes": monitoring.METRIC_SPIKES_SQL,
     "missing_coverage_tier_week": monitoring.MISSING_COVERAGE_TIER_WEEK_SQL,
     "missing_coverage_symbol_week": monitoring.MISSING_COVERAGE_SYMBOL_WEEK_SQL,

@@ -326,6 +326,11 @@ def file_quality_summary(spark, folder):
     return monitoring.file_quality_summary(trades(spark, folder), AS_OF)
 
 
+def resent_trades(spark, folder):
+    """Lines re-sent under a new row id, with how long after the first."""
+    return monitoring.resent_trades(read_table(spark, folder, "trade_rows"))
+
+
 def landing_day_quality(spark, folder):
     return monitoring.landing_day_quality(trades(spark, folder), AS_OF)
 
