@@ -190,22 +190,31 @@ def metric_spikes(agg: DataFrame, threshold: float = 0.5, metrics=("volume", "tr
     return rows.select("client_type", "week_start_date", "_r.*").where(F.abs(F.col("change")) > F.lit(threshold))
 
 
-def _week_span(clean_until: DataFrame):
-    """Earliest and latest week start among the given clean rows (two
-    values, collected)."""
-    row = clean_until.agg(F.min("week_start_date").alias("lo"), F.max("week_start_date").alias("hi")).first()
-    return row["lo"], row["hi"]
+def _seen_and_span(clean_until: DataFrame, keys: Sequence[str]):
+    """Distinct (keys, week) pairs present in the clean rows, materialised
+    once in the session's checkpoint folder, and the earliest and latest
+    week among them.
+
+    The pairs are a calendar-by-dimension sized table; storing them lets
+    the week span (two values) and the anti join below share one pass over
+    the trades instead of two.
+    """
+    from tradelake.session import checkpoint_root
+
+    checkpoint_root(clean_until.sparkSession)
+    seen = clean_until.select(*keys, "week_start_date").distinct().checkpoint(eager=True)
+    row = seen.agg(F.min("week_start_date").alias("lo"), F.max("week_start_date").alias("hi")).first()
+    return seen, row["lo"], row["hi"]
 
 
 def missing_coverage_tier_week(clean: DataFrame, as_of=None, tiers: Sequence[str] = KNOWN_TIERS) -> DataFrame:
     """(client_type, week) pairs, for every week in the data span, that no
     clean trade (not after ``as_of``) covers."""
     until = clean.where(F.col("timestamp") <= as_of_literal(as_of))
-    lo, hi = _week_span(until)
+    seen, lo, hi = _seen_and_span(until, ["client_type"])
     spark = clean.sparkSession
     if lo is None:
         return spark.createDataFrame([], "client_type string, week_start_date date")
-    seen = until.select("client_type", "week_start_date").distinct()
     expected = spark.range(1).select(
         F.explode(F.array(*[F.lit(t) for t in tiers])).alias("client_type"),
     ).select(
@@ -224,7 +233,7 @@ def missing_coverage_symbol_week(clean: DataFrame, symbols: DataFrame, as_of=Non
     expected set is symbols x listed weeks, never symbols x all weeks.
     """
     until = clean.where(F.col("timestamp") <= as_of_literal(as_of))
-    lo, hi = _week_span(until)
+    seen, lo, hi = _seen_and_span(until, ["symbol"])
     spark = clean.sparkSession
     if lo is None:
         return spark.createDataFrame([], "symbol string, week_start_date date")
@@ -236,8 +245,7 @@ def missing_coverage_symbol_week(clean: DataFrame, symbols: DataFrame, as_of=Non
     expected = expected.select(
         "symbol", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start_date")
     )
-    seen = until.where(F.col("symbol").isNotNull()).select("symbol", "week_start_date").distinct()
-    return expected.join(seen, ["symbol", "week_start_date"], "left_anti")
+    return expected.join(seen.where(F.col("symbol").isNotNull()), ["symbol", "week_start_date"], "left_anti")
 
 
 def file_quality_summary(df: DataFrame, as_of=None) -> DataFrame:
