@@ -95,8 +95,11 @@ def test_landing_day_quality_stream_equals_batch(spark, raw, months, tmp_path):
     args = (str(tmp_path / "daily"), str(tmp_path / "ckpt"), AS_OF)
     jobs.landing_day_quality_stream(stream_of(spark, landing), *args)
     land(raw, landing, months[half:])
-    jobs.landing_day_quality_stream(stream_of(spark, landing), *args)
-    got = jobs.read_landing_day_quality(spark, str(tmp_path / "daily"))
+    res = jobs.landing_day_quality_stream(stream_of(spark, landing), *args)
+    closed = jobs.read_landing_day_quality(spark, str(tmp_path / "daily"))
+    # Each closed day was emitted exactly once, across the restart.
+    assert closed.count() == closed.select("ingest_date").distinct().count() > 0
+    got = closed.unionByName(jobs.open_days(spark.read.parquet(f"{landing}/*"), res.watermark, AS_OF))
     assert sorted_rows(got) == sorted_rows(monitoring.landing_day_quality(raw, AS_OF))
 
 

@@ -208,14 +208,22 @@ def open_weeks(landed: DataFrame, watermark: str | None, as_of=None) -> DataFram
 
 # -- landing-day quality counts ---------------------------------------------
 
+@dataclass
+class StreamingDaysResult:
+    progress: list = field(default_factory=list)
+    watermark: str | None = None
+
+
 def landing_day_quality_stream(
     stream: DataFrame, out_path: str, checkpoint: str, as_of=None, delay: str = "1 hour", trigger=None
-) -> list[dict]:
+) -> StreamingDaysResult:
     """Per UTC landing day: rows, rows cleaning removes, rows breaking a
-    validation rule. Day windows on ingested_at with a watermark; each
-    micro-batch replaces the rows of the days it changed (update mode into
-    per-day partitions), so a day's row is final once the watermark passes
-    the day."""
+    validation rule.
+
+    One-day windows on ingested_at with a watermark of ``delay``; each day
+    is appended to ``out_path`` once, when the watermark passes its end.
+    Lines arrive in landing order, so a short delay suffices.
+    """
     p = _parsed_stream(stream)
     counts = (
         p.withColumn("_flag", any_rule_broken(as_of))
@@ -228,18 +236,15 @@ def landing_day_quality_stream(
         )
         .select(utc_date(F.col("window.start")).alias("ingest_date"), "rows", "rejected_rows", "flagged_rows")
     )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_date").parquet(out_path)
-        )
-
     q = _trigger(
-        counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint),
+        counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint),
         trigger,
-    ).start()
-    return run_to_end(q)
+    ).start(out_path)
+    progress = run_to_end(q)
+    wm = None
+    for prog in progress:
+        wm = (prog.get("eventTime") or {}).get("watermark", wm)
+    return StreamingDaysResult(progress=progress, watermark=wm)
 
 
 def read_landing_day_quality(spark: SparkSession, path: str) -> DataFrame:
@@ -247,6 +252,19 @@ def read_landing_day_quality(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("ingest_date").cast("date").alias("ingest_date"), "rows", "rejected_rows", "flagged_rows")
 
 
+def open_days(landed: DataFrame, watermark: str | None, as_of=None) -> DataFrame:
+    """The landing days a day-quality stream still holds open (ending after
+    ``watermark``), counted in batch from the landed files; used to close
+    the books when no later data will arrive."""
+    from tradelake.operators.monitoring import landing_day_quality
+
+    days = landing_day_quality(landed, as_of)
+    if watermark is None:
+        return days
+    day_end = F.timestamp_micros((F.unix_date("ingest_date").cast("long") + 1) * F.lit(86_400_000_000))
+    return days.where(day_end > F.to_timestamp(F.lit(watermark)))
+
+
 # -- live top clients ---------------------------------------------------------
 
 def streaming_top_clients(
