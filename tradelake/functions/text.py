@@ -29,9 +29,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def unmark(c: Column | str, markers=MISSING_MARKERS) -> Column:
     """The value, or NULL when it equals a missing marker."""
-    c = _col(c)
+    if isinstance(c, str):
+        # One SQL expression instead of one literal column per marker keeps
+        # plan building cheap; the plan is the same IN-set test.
+        name = "`" + c.replace("`", "``") + "`"
+        in_list = ", ".join(_sql_string(m) for m in markers)
+        return F.expr(f"CASE WHEN {name} IN ({in_list}) THEN NULL ELSE {name} END")
     return F.when(~c.isin(*markers), c)
 
 

@@ -57,7 +57,7 @@ def require_columns(df: DataFrame, required=TRADE_FIELDS) -> DataFrame:
 
 def unmark_fields(df: DataFrame, fields=TRADE_FIELDS, markers=MISSING_MARKERS) -> DataFrame:
     """Replace missing markers with NULL in the given text fields."""
-    return df.withColumns({f: unmark(F.col(f), markers) for f in fields})
+    return df.withColumns({f: unmark(f, markers) for f in fields})
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
