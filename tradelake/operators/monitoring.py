@@ -67,11 +67,12 @@ def parse_error_rates(df: DataFrame, fields: Sequence[str] = ("timestamp", "user
     return _unpivot(wide, structs)
 
 
-def observed_rates(df: DataFrame, as_of=None) -> DataFrame:
+def observed_rates(df: DataFrame, as_of=None, by: Sequence[str] = ()) -> DataFrame:
     """Every measurable (column_name, kind, observed_percent) in one scan:
     null rate of each trade field, parse-error rate of each typed field and
-    the rate of the validation rule attached to each checkable field."""
-    p = parsed_trades(df)
+    the rate of the validation rule attached to each checkable field;
+    per group of ``by`` columns when given (e.g. per landing file)."""
+    p = parsed_trades(df, keep=("row_id", *by))
     preds = rule_predicates(as_of)
     measures = []
     for f in TRADE_FIELDS:
@@ -80,13 +81,14 @@ def observed_rates(df: DataFrame, as_of=None) -> DataFrame:
         measures.append((f, KIND_PARSE_ERROR_RATE, _parse_error_count(f)))
     for f, rule in RULE_OF_FIELD.items():
         measures.append((f, KIND_INVALID_RATE, F.count_if(preds[rule])))
-    wide = p.agg(F.count(F.lit(1)).alias("_rows"), *[m.alias(f"m{i}") for i, (_, _, m) in enumerate(measures)])
+    aggs = [F.count(F.lit(1)).alias("_rows"), *[m.alias(f"m{i}") for i, (_, _, m) in enumerate(measures)]]
+    wide = p.groupBy(*by).agg(*aggs) if by else p.agg(*aggs)
     structs = [
         F.struct(F.lit(f).alias("column_name"), F.lit(k).alias("kind"),
                  percent(F.col(f"m{i}"), F.col("_rows")).alias("observed_percent"))
         for i, (f, k, _) in enumerate(measures)
     ]
-    return _unpivot(wide, structs)
+    return wide.select(*by, F.explode(F.array(*structs)).alias("_r")).select(*by, "_r.*")
 
 
 def quality_gates(df: DataFrame, rules: DataFrame, as_of=None) -> DataFrame:
@@ -106,6 +108,43 @@ def quality_gates(df: DataFrame, rules: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def quality_gates_by_file(df: DataFrame, rules: DataFrame, as_of=None) -> DataFrame:
+    """The quality gates per landing file: for each (src_file, rule) the
+    share of the file's rows that offend, the threshold and pass or fail,
+    to find which upstream file broke a threshold.
+
+    Measures are one aggregate grouped by file (map-side combined). The
+    rules table is configuration-sized: it is broadcast to the per-file
+    measures, and the few rules naming an unknown column or kind (NULL
+    observed share, failed) are collected and attached to every file as
+    literals.
+    """
+    observed = observed_rates(df, as_of, by=("src_file",))
+    r = rules.select("rule", "column_name", "kind", "max_percent")
+    known = observed.join(F.broadcast(r), ["column_name", "kind"], "inner").select(
+        "src_file", "rule", "column_name", "kind", "max_percent", "observed_percent",
+        F.coalesce(F.col("observed_percent") <= F.col("max_percent"), F.lit(False)).alias("passed"),
+    )
+    measurable = {(f, k) for f in TRADE_FIELDS for k in (KIND_NULL_RATE,)}
+    measurable |= {(f, KIND_PARSE_ERROR_RATE) for f in PARSED_OF_FIELD}
+    measurable |= {(f, KIND_INVALID_RATE) for f in RULE_OF_FIELD}
+    unknown = [row for row in r.collect() if (row["column_name"], row["kind"]) not in measurable]
+    if not unknown:
+        return known
+    literals = F.array(*[
+        F.struct(
+            F.lit(u["rule"]).alias("rule"), F.lit(u["column_name"]).alias("column_name"),
+            F.lit(u["kind"]).alias("kind"), F.lit(u["max_percent"]).cast("double").alias("max_percent"),
+        )
+        for u in unknown
+    ])
+    per_file = observed.select("src_file").distinct().select("src_file", F.explode(literals).alias("_u")).select(
+        "src_file", "_u.*",
+        F.lit(None).cast("double").alias("observed_percent"), F.lit(False).alias("passed"),
+    )
+    return known.unionByName(per_file)
+
+
 def lateness_freshness(clean: DataFrame, as_of=None, limit_hours: float = 24.0) -> DataFrame:
     """Over clean rows not after ``as_of`` (which need ``ingested_at``):
     rows, rows landed more than ``limit_hours`` after their event time, their
@@ -419,3 +458,16 @@ RESENT_TRADES_SQL = (
     " CAST(floor((epoch_us(max(ingested_at)) - epoch_us(min(ingested_at))) / 1000000.0) AS BIGINT)"
     " AS resend_delay_seconds FROM trade_rows GROUP BY ALL HAVING count(DISTINCT row_id) > 1"
 )
+
+QUALITY_GATES_BY_FILE_SQL = (
+    f"WITH {_LATE_CTES}, observed AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT src_file, '{f}' AS column_name, '{k}' AS kind, 100.0 * count(*) FILTER (WHERE {c}) / count(*)"
+        " AS observed_percent FROM parsed GROUP BY src_file"
+        for f, k, c in _OBSERVED_ROWS
+    )
+    + "\n), files AS (SELECT DISTINCT src_file FROM parsed)\n"
+    "SELECT f.src_file, r.rule, r.column_name, r.kind, r.max_percent, o.observed_percent,"
+    " coalesce(o.observed_percent <= r.max_percent, false) AS passed FROM files f CROSS JOIN quality_rules r"
+    " LEFT JOIN observed o ON o.src_file = f.src_file AND r.column_name = o.column_name AND r.kind = o.kind"
+)

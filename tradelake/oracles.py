@@ -62,6 +62,7 @@ STATEMENTS = {
     "parse_error_rates": monitoring.PARSE_ERROR_RATES_SQL,
     "drop_funnel": monitoring.DROP_FUNNEL_SQL,
     "quality_gates": monitoring.QUALITY_GATES_SQL,
+    "quality_gates_by_file": monitoring.QUALITY_GATES_BY_FILE_SQL,
     "lateness_freshness": monitoring.LATENESS_FRESHNESS_SQL,
     "file_quality_summary": monitoring.FILE_QUALITY_SUMMARY_SQL,
     "landing_day_quality": monitoring.LANDING_DAY_QUALITY_SQL,

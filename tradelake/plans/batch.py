@@ -298,6 +298,13 @@ def quality_gates(spark, folder):
     return monitoring.quality_gates(trades(spark, folder), read_table(spark, folder, "quality_rules"), AS_OF)
 
 
+def quality_gates_by_file(spark, folder):
+    """The quality gates evaluated per landing file."""
+    return monitoring.quality_gates_by_file(
+        read_table(spark, folder, "trade_rows"), read_table(spark, folder, "quality_rules"), AS_OF
+    )
+
+
 def lateness_freshness(spark, folder):
     rows = clean(spark, folder, keep=("row_id", "ingested_at"))
     return monitoring.lateness_freshness(rows, AS_OF, limit_hours=24)
