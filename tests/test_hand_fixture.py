@@ -201,3 +201,22 @@ def test_null_user_kept_with_null_pnl(spark):
     assert rows == {None: None, 5: -10.0}
     assert [r.user_id for r in reports.top_clients(agg).collect()] == [5]
     assert {r.rule for r in validation.validation_report(df, AS_OF).collect()} == {"invalid_side"}
+
+
+def test_quality_gates_with_unknown_rules(spark, raw):
+    rules = spark.createDataFrame(
+        [("null_ts", "timestamp", "null_rate", 10.0), ("side_ok", "side", "invalid_rate", 1.0),
+         ("odd_col", "memo", "null_rate", 1.0), ("odd_kind", "price", "spread_rate", 1.0)],
+        "rule string, column_name string, kind string, max_percent double",
+    )
+    gates = {r.rule: r for r in monitoring.quality_gates(raw, rules, AS_OF).collect()}
+    assert gates["null_ts"].observed_percent == pytest.approx(100 / 15) and gates["null_ts"].passed
+    assert gates["side_ok"].observed_percent == pytest.approx(100 / 15) and not gates["side_ok"].passed
+    assert gates["odd_col"].observed_percent is None and gates["odd_col"].passed is False
+    assert gates["odd_kind"].observed_percent is None and gates["odd_kind"].passed is False
+    with_file = raw.withColumn("src_file", F.when(F.col("row_id") <= 7, "a.csv").otherwise("b.csv"))
+    by_file = {(r.src_file, r.rule): r for r in monitoring.quality_gates_by_file(with_file, rules, AS_OF).collect()}
+    assert len(by_file) == 8
+    assert by_file[("a.csv", "null_ts")].observed_percent == 0.0
+    assert by_file[("b.csv", "null_ts")].observed_percent == pytest.approx(100 / 8)
+    assert by_file[("b.csv", "odd_kind")].observed_percent is None and by_file[("b.csv", "odd_kind")].passed is False
