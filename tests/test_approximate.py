@@ -30,3 +30,27 @@ def test_approximate_quartiles_are_close_in_rank(spark):
             last = n - 1 - values[::-1].index(got)
             distance = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
             assert distance <= 0.01 * n
+
+
+def test_exact_quantiles_match_a_sorted_list(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for key, n in (("a", 1), ("b", 2), ("c", 57), ("d", 1000)):
+        for _ in range(n):
+            rows.append((key, float(rng.choice([rng.randint(-50, 50), rng.random() * 1e6, 0.0]))))
+    rows += [("c", None), ("e", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = profiling.exact_quantiles(df, "k", "v", qs, partitions=5)
+    for key in ("a", "b", "c", "d"):
+        values = sorted(v for k, v in rows if k == key and v is not None)
+        n = len(values)
+        for q, g in zip(qs, got[key]):
+            pos = q * (n - 1)
+            lo = int(pos)
+            hi = min(lo + 1, n - 1)
+            expected = values[lo] + (values[hi] - values[lo]) * (pos - lo)
+            assert abs(g - expected) <= 1e-9 * max(1.0, abs(expected)), (key, q, g, expected)
+    assert got.get("e", [None])[0] is None

@@ -53,27 +53,119 @@ def numeric_fields(df: DataFrame) -> DataFrame:
     )
 
 
+def exact_quantiles(
+    long: DataFrame, key: str, value: str, qs: Sequence[float], partitions: int | None = None
+) -> dict:
+    """Exact, linearly interpolated quantiles of ``value`` per ``key``: the
+    value at 0-based position q * (n - 1) in ascending order, interpolated
+    between neighbours.
+
+    A distributed selection, so no task ever holds every distinct value:
+
+    1. count rows per distinct (key, value) - a partial aggregate;
+    2. range-partition those counts by (key, value), sort each partition and
+       store the result once in the checkpoint folder, so every later step
+       sees the same partitions;
+    3. collect the row total of each (partition, key) - one row per
+       partition - and turn it into each partition's starting rank;
+    4. within the few partitions holding a wanted rank, a running sum gives
+       each value's rank interval; only the values at the wanted ranks are
+       collected (two per quantile).
+
+    Returns {key: [quantile per q]} (None for a key without values).
+    """
+    from tradelake.session import checkpoint_root
+
+    spark = long.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    counts = long.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (
+        counts.repartitionByRange(parts, key, value)
+        .sortWithinPartitions(key, value)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    stats = sorted(
+        (r["_pid"], r[key], r["_rows"])
+        for r in ranged.groupBy("_pid", key).agg(F.sum("_n").alias("_rows")).collect()
+    )
+    offsets, totals = [], {}
+    for pid, k, rows in stats:
+        offsets.append((pid, k, totals.get(k, 0)))
+        totals[k] = totals.get(k, 0) + rows
+    wanted: dict = {}
+    for k, n in totals.items():
+        for q in qs:
+            pos = q * (n - 1)
+            lo = int(pos // 1)
+            wanted.setdefault(k, set()).update({lo, min(lo + 1, n - 1)})
+    result = {k: [None] * len(qs) for k in {r[1] for r in stats}}
+    if not wanted:
+        return result
+    offset_df = spark.createDataFrame(offsets, f"_pid int, {key} string, _offset long")
+    w = Window.partitionBy("_pid", key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        ranged.join(F.broadcast(offset_df), ["_pid", key])
+        .withColumn("_end", F.col("_offset") + F.sum("_n").over(w))
+        .withColumn("_start", F.col("_end") - F.col("_n"))
+    )
+    cond = F.lit(False)
+    for k, ranks in wanted.items():
+        for r in ranks:
+            cond = cond | ((F.col(key) == F.lit(k)) & (F.col("_start") <= F.lit(r)) & (F.lit(r) < F.col("_end")))
+    found = ranked.where(cond).select(key, value, "_start", "_end").collect()
+    at = {}
+    for row in found:
+        for r in wanted[row[key]]:
+            if row["_start"] <= r < row["_end"]:
+                at[(row[key], r)] = row[value]
+    for k, n in totals.items():
+        out = []
+        for q in qs:
+            pos = q * (n - 1)
+            lo = int(pos // 1)
+            hi = min(lo + 1, n - 1)
+            frac = pos - lo
+            a, b = at[(k, lo)], at[(k, hi)]
+            out.append(a + (b - a) * frac if frac else a)
+        result[k] = out
+    return result
+
+
 def describe(df: DataFrame, columns: Sequence[str] = ("user_id", "quantity", "price"), approx: bool = False,
              accuracy: int = 10000) -> DataFrame:
     """count, mean, sample stddev, min, quartiles and max per numeric field.
 
     Exact quartiles interpolate linearly at position q * (count - 1), like
-    common data-frame libraries; they keep a count per distinct value, so for
-    very large inputs use ``approx=True`` (a mergeable quantile sketch with
-    relative rank error 1 / ``accuracy``).
+    common data-frame libraries, and come from a distributed selection
+    (:func:`exact_quantiles`). ``approx=True`` uses a mergeable quantile
+    sketch instead (rank error 1 / ``accuracy``): one pass, constant memory.
     """
     nums = numeric_fields(df)
     qs = [0.25, 0.5, 0.75]
     aggs = []
     for c in columns:
         v = F.col(c)
-        pct = F.percentile_approx(v, qs, accuracy) if approx else F.percentile(v, qs)
         aggs += [
             F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
             F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
-            pct.alias(f"{c}__q"), F.max(v).alias(f"{c}__max"),
+            F.max(v).alias(f"{c}__max"),
         ]
+        if approx:
+            aggs.append(F.percentile_approx(v, qs, accuracy).alias(f"{c}__q"))
     wide = nums.agg(*aggs)
+    if approx:
+        quart = {c: [F.col(f"{c}__q")[i].cast("double") for i in range(3)] for c in columns}
+    else:
+        long = nums.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+        ])).alias("_v")).select("_v.*")
+        exact = exact_quantiles(long, "column_name", "value", qs)
+        quart = {
+            c: [F.lit(x).cast("double") for x in exact.get(c, [None] * 3)]
+            for c in columns
+        }
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -81,9 +173,9 @@ def describe(df: DataFrame, columns: Sequence[str] = ("user_id", "quantity", "pr
             F.col(f"{c}__mean").alias("mean"),
             F.col(f"{c}__stddev").alias("stddev"),
             F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].cast("double").alias("p25"),
-            F.col(f"{c}__q")[1].cast("double").alias("p50"),
-            F.col(f"{c}__q")[2].cast("double").alias("p75"),
+            quart[c][0].alias("p25"),
+            quart[c][1].alias("p50"),
+            quart[c][2].alias("p75"),
             F.col(f"{c}__max").alias("max"),
         )
         for c in columns
