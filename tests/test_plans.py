@@ -2,6 +2,7 @@
 plan, pruned scans, per-task top-k for the reports."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tradelake.operators import aggregates, cleaning, monitoring, profiling, reports, validation
@@ -87,3 +88,16 @@ def test_reports_from_clean_equal_reports_from_the_aggregate(raw):
     assert rows(reports.weekly_volume_by_tier_from_clean(clean)) == rows(reports.weekly_volume_by_tier(agg))
     assert rows(reports.symbol_volume_from_clean(clean)) == rows(reports.symbol_volume(agg))
     assert rows(reports.tier_week_metrics_from_clean(clean)) == rows(monitoring.tier_week_metrics(agg))
+
+
+def test_global_row_number_matches_a_sort(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(f"s{i:04d}", float(rng.randint(0, 40))) for i in range(700)]
+    df = spark.createDataFrame(rows, "symbol string, total_volume double")
+    got = reports.global_row_number(df, [F.desc("total_volume"), F.asc("symbol")], partitions=6).collect()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    by_rank = sorted(got, key=lambda r: r["rank"])
+    assert [r["rank"] for r in by_rank] == list(range(1, 701))
+    assert [(r.symbol, r.total_volume) for r in by_rank] == expected

@@ -84,17 +84,48 @@ def symbol_volume(agg: DataFrame) -> DataFrame:
     )
 
 
+def global_row_number(df: DataFrame, order, name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, 3, ... in a total ``order`` without moving them into
+    one task.
+
+    The rows are range-partitioned by the order and sorted within each
+    partition, stored once in the checkpoint folder (so every later step
+    sees the same partitions), each partition's size is collected (one row
+    per partition) and turned into a starting number, and a running
+    row_number within each partition is shifted by it.
+    """
+    from tradelake.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = sorted((r["_pid"], r["_n"]) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    starts, running = [], 0
+    for pid, n in sizes:
+        starts.append((pid, running))
+        running += n
+    if not starts:
+        return ranged.drop("_pid").withColumn(name, F.lit(None).cast("int"))
+    start_df = spark.createDataFrame(starts, "_pid int, _start long")
+    w = Window.partitionBy("_pid").orderBy(*order)
+    out = ranged.join(F.broadcast(start_df), "_pid").withColumn(
+        name, (F.col("_start") + F.row_number().over(w)).cast("int")
+    )
+    return out.drop("_pid", "_start")
+
+
 def symbols_by_volume(sym_volume: DataFrame) -> DataFrame:
     """Every symbol ranked by volume, largest first, ties to the lower symbol
-    in code-point order; no limit.
-
-    The input holds one row per symbol - a dimension-sized table (the listed
-    universe, about a thousand tickers, does not grow with trade volume) -
-    so the dense ranking runs as one ordered window after the aggregation
-    has already shrunk the data.
-    """
-    w = Window.orderBy(F.desc("total_volume"), F.asc("symbol"))
-    return sym_volume.select(F.row_number().over(w).cast("int").alias("rank"), "symbol", "total_volume")
+    in code-point order; no limit. Ranked with :func:`global_row_number`,
+    so the ranking never gathers all symbols in one task."""
+    ranked = global_row_number(sym_volume, [F.desc("total_volume"), F.asc("symbol")])
+    return ranked.select("rank", "symbol", "total_volume")
 
 
 def report_labels(weekly_volume: DataFrame) -> DataFrame:
