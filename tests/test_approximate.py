@@ -54,3 +54,12 @@ def test_exact_quantiles_match_a_sorted_list(spark):
             expected = values[lo] + (values[hi] - values[lo]) * (pos - lo)
             assert abs(g - expected) <= 1e-9 * max(1.0, abs(expected)), (key, q, g, expected)
     assert got.get("e", [None])[0] is None
+
+
+def test_describe_paths_agree(spark):
+    raw = read_table(spark, data_dir("sf0.01"), "trade_rows")
+    small = {r.column_name: r for r in profiling.describe(raw).collect()}
+    selected = {r.column_name: r for r in profiling.describe(raw, map_limit=0).collect()}
+    for c in ("user_id", "quantity", "price"):
+        for f in ("count", "p25", "p50", "p75", "min", "max"):
+            assert small[c][f] == selected[c][f] or abs(small[c][f] - selected[c][f]) <= 1e-9 * abs(small[c][f])

@@ -133,17 +133,33 @@ def exact_quantiles(
     return result
 
 
+# Largest distinct-value count for which exact quartiles are merged in one
+# task (Spark's percentile keeps a count per distinct value); above it the
+# distributed selection runs instead.
+EXACT_QUANTILE_MAP_LIMIT = 1_000_000
+
+DESCRIBE_SCHEMA = (
+    "column_name string, count bigint, mean double, stddev double, min double, p25 double, p50 double, "
+    "p75 double, max double"
+)
+
+
 def describe(df: DataFrame, columns: Sequence[str] = ("user_id", "quantity", "price"), approx: bool = False,
-             accuracy: int = 10000) -> DataFrame:
+             accuracy: int = 10000, map_limit: int = EXACT_QUANTILE_MAP_LIMIT) -> DataFrame:
     """count, mean, sample stddev, min, quartiles and max per numeric field.
 
     Exact quartiles interpolate linearly at position q * (count - 1), like
-    common data-frame libraries, and come from a distributed selection
-    (:func:`exact_quantiles`). ``approx=True`` uses a mergeable quantile
-    sketch instead (rank error 1 / ``accuracy``): one pass, constant memory.
+    common data-frame libraries. A first pass computes the moments and a
+    distinct-count estimate per field; when every field has few distinct
+    values (below ``map_limit``, with a 10 % margin for the estimate) a
+    second pass merges per-value counts with Spark's ``percentile``,
+    otherwise the distributed selection :func:`exact_quantiles` runs, so no
+    task holds an unbounded value map. ``approx=True`` uses a mergeable
+    quantile sketch instead (rank error 1 / ``accuracy``): one pass.
     """
     nums = numeric_fields(df)
     qs = [0.25, 0.5, 0.75]
+    spark = df.sparkSession
     aggs = []
     for c in columns:
         v = F.col(c)
@@ -154,33 +170,26 @@ def describe(df: DataFrame, columns: Sequence[str] = ("user_id", "quantity", "pr
         ]
         if approx:
             aggs.append(F.percentile_approx(v, qs, accuracy).alias(f"{c}__q"))
-    wide = nums.agg(*aggs)
+        else:
+            aggs.append(F.approx_count_distinct(v, 0.02).alias(f"{c}__distinct"))
+    stats = nums.agg(*aggs).first()
     if approx:
-        quart = {c: [F.col(f"{c}__q")[i].cast("double") for i in range(3)] for c in columns}
+        quart = {c: list(stats[f"{c}__q"] or [None] * 3) for c in columns}
+    elif all(stats[f"{c}__distinct"] * 1.1 <= map_limit for c in columns):
+        row = nums.agg(*[F.percentile(F.col(c), qs).alias(c) for c in columns]).first()
+        quart = {c: list(row[c] or [None] * 3) for c in columns}
     else:
         long = nums.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
         ])).alias("_v")).select("_v.*")
         exact = exact_quantiles(long, "column_name", "value", qs)
-        quart = {
-            c: [F.lit(x).cast("double") for x in exact.get(c, [None] * 3)]
-            for c in columns
-        }
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__count").alias("count"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__stddev").alias("stddev"),
-            F.col(f"{c}__min").alias("min"),
-            quart[c][0].alias("p25"),
-            quart[c][1].alias("p50"),
-            quart[c][2].alias("p75"),
-            F.col(f"{c}__max").alias("max"),
-        )
+        quart = {c: exact.get(c, [None] * 3) for c in columns}
+    rows = [
+        (c, stats[f"{c}__count"], stats[f"{c}__mean"], stats[f"{c}__stddev"], stats[f"{c}__min"],
+         *[None if x is None else float(x) for x in quart[c]], stats[f"{c}__max"])
         for c in columns
     ]
-    return _rows_from_struct_array(wide, structs)
+    return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
 def has_nulls(df: DataFrame, fields: Sequence[str] = TRADE_FIELDS) -> DataFrame:
