@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.calendar import DEFAULT_WEEK_START, week_start
 from tradelake.functions.money import signed_cashflow
 from tradelake.functions.parsing import parse_integer, parse_number, parse_timestamp
-from tradelake.functions.text import is_blank, is_missing, lower_trim, strip, upper_trim
+from tradelake.functions.text import is_blank, lower_trim, upper_trim
 from tradelake.sources.trades import TRADE_FIELDS, raw_trades, require_columns, unmark_fields
 
 # Client tiers a clean trade may carry.
@@ -312,14 +312,6 @@ def deduplicate(clean: DataFrame) -> DataFrame:
     return clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def missing_text(c: str) -> Column:
-    return is_missing(F.col(c))
-
-
-def trimmed(c: str) -> Column:
-    return strip(F.col(c))
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results, used by the test-suite. The
 # views trade_rows and trade_rows_legacy hold the raw tables.

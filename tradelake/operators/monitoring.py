@@ -4,7 +4,6 @@ and per-file summaries."""
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +14,7 @@ from tradelake.functions.money import percent
 from tradelake.functions.text import is_blank
 from tradelake.operators.aggregates import WEEKLY_AGG_CTE_SQL
 from tradelake.operators.cleaning import (
-    CLEANING_STEPS, KNOWN_TIERS, TRADE_CTES_SQL, parsed_trades, sql_raw_cte, sql_week,
+    CLEANING_STEPS, KNOWN_TIERS, TRADE_CTES_SQL, parsed_trades, sql_raw_cte,
 )
 from tradelake.operators.validation import (
     RULE_OF_FIELD, RULE_PREDICATES_SQL, any_rule_broken, as_of_literal, rule_predicates,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -132,12 +132,6 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType | str) ->
     df = df.withColumn("_line", F.monotonically_increasing_id())
     ranked = df.withColumn(
         "rank",
-        F.row_number().over(_single_ordered_window("_line")).cast("int"),
+        F.row_number().over(Window.orderBy("_line")).cast("int"),
     )
     return ranked.select("rank", *[c for c in df.columns if c != "_line"]).orderBy("rank")
-
-
-def _single_ordered_window(col: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(col)

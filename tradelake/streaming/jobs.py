@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.calendar import ntz_as_utc, utc_date
 from tradelake.functions.money import signed_cashflow
-from tradelake.operators.aggregates import WEEK_KEYS
 from tradelake.operators.cleaning import TRADE_FIELDS, parsed_trades
 from tradelake.operators.validation import any_rule_broken, as_of_literal
 from tradelake.sources.csv_files import write_single_csv
-from tradelake.streaming.sources import read_landing_stream, run_to_end
+from tradelake.streaming.sources import run_to_end
 
 RAW_COLUMNS = ("row_id", *TRADE_FIELDS)
 
