@@ -118,3 +118,19 @@ def test_top_clients_stream_equals_batch(spark, raw, months, tmp_path):
     for g, e in zip(got, exp):
         assert g.total_volume == pytest.approx(e.total_volume) and g.total_pnl == pytest.approx(e.total_pnl)
     assert open(str(tmp_path / "top.csv")).readline().strip() == "user_id,total_volume,total_pnl"
+
+
+def test_weekly_stream_restart_neither_loses_nor_repeats(spark, raw, months, tmp_path):
+    landing = str(tmp_path / "landing")
+    half = len(months) // 2
+    args = (str(tmp_path / "mart"), str(tmp_path / "future"), str(tmp_path / "ckpt"), AS_OF)
+    land(raw, landing, months[:half])
+    jobs.streaming_weekly(stream_of(spark, landing), *args)
+    land(raw, landing, months[half:])
+    res = jobs.streaming_weekly(stream_of(spark, landing), *args)
+    closed = spark.read.parquet(str(tmp_path / "mart"))
+    keys = ["week_start_date", "client_type", "user_id", "symbol"]
+    assert closed.count() == closed.dropDuplicates(keys).count()
+    got = closed.unionByName(jobs.open_weeks(spark.read.parquet(f"{landing}/*"), res.watermark, AS_OF))
+    clean = cleaning.clean_trades(raw).where(F.col("timestamp") <= F.lit(AS_OF).cast("timestamp_ntz"))
+    assert sorted_rows(got) == sorted_rows(aggregates.weekly_trades(clean))
