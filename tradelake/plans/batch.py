@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.parsing import US_MINUTE_FORMAT
 from tradelake.operators import aggregates, cleaning, monitoring, profiling, reports, validation
 from tradelake.plans import storage
-from tradelake.plans.etl_job import run_etl
+from tradelake.plans.etl_job import run_etl_from_path
 from tradelake.plans.incremental import WeeklyMart, refresh_rounds
 from tradelake.session import job_folder
 from tradelake.sources.trades import TRADE_FIELDS, normalize_headers, read_table, read_trade_rows
@@ -361,7 +361,10 @@ def csv_report_sink(spark, folder):
 def etl_run(spark, folder):
     """The batch job in drop mode with PnL on; returns its summary row."""
     out = job_folder(spark, "etl_run")
-    return run_etl(trades(spark, folder), out, null_timestamp_mode="drop", include_pnl=True, as_of=AS_OF)
+    return run_etl_from_path(
+        spark, f"{folder.rstrip('/')}/trade_rows.parquet", out, "parquet",
+        null_timestamp_mode="drop", include_pnl=True, as_of=AS_OF,
+    )
 
 
 def layered_tables(spark, folder):

@@ -94,6 +94,21 @@ def run_etl(
     )
 
 
+def run_etl_from_path(
+    spark: SparkSession,
+    input_path: str,
+    out_folder: str,
+    fmt: str = "parquet",
+    null_timestamp_mode: str = "error",
+    fill_value: str | None = None,
+    include_pnl: bool = True,
+    **kw,
+) -> DataFrame:
+    """:func:`run_etl` over the raw trades stored at ``input_path``."""
+    check_mode(null_timestamp_mode, fill_value)
+    return run_etl(read_input(spark, input_path, fmt), out_folder, null_timestamp_mode, fill_value, include_pnl, **kw)
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(description="Raw trades to the weekly aggregate and reports.")
     ap.add_argument("--input", required=True)
@@ -110,9 +125,9 @@ def main(argv=None) -> None:
     from tradelake.session import build_session
 
     spark = build_session("tradelake-etl")
-    summary = run_etl(
-        read_input(spark, args.input, args.format), args.out, args.null_timestamps, args.fill_value,
-        not args.no_pnl, args.tier, args.top, args.as_of,
+    summary = run_etl_from_path(
+        spark, args.input, args.out, args.format, args.null_timestamps, args.fill_value, not args.no_pnl,
+        tier=args.tier, k=args.top, as_of=args.as_of,
     ).first().asDict()
     print(json.dumps(summary))
 
