@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.operators.cleaning import TRADE_CTES_SQL, sql_week
+from tradelake.operators.cleaning import (
+    CLEAN_CTE_SQL, PARSED_CTE_SQL, REASON_CTE_SQL, TRADE_CTES_SQL, sql_raw_cte, sql_trim, sql_unmark, sql_week,
+)
+from tradelake.sources.trades import TRADE_FIELDS
 
 WEEK_KEYS = ("week_start_date", "client_type", "user_id", "symbol")
 
@@ -140,3 +143,26 @@ WEEKLY_AGGREGATE_STRICT_SQL = (
     " AND side IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL"
     " AND ts IS NOT NULL AND qty IS NOT NULL AND px IS NOT NULL AND uid IS NOT NULL GROUP BY ALL"
 )
+
+_FILLED_CTE_SQL = (
+    "filled AS (SELECT row_id, CASE WHEN timestamp IS NULL OR " + sql_trim("timestamp") + " = ''"
+    " THEN '2024-01-01 00:00:00' ELSE timestamp END AS timestamp, "
+    + ", ".join(f for f in TRADE_FIELDS if f != "timestamp") + " FROM raw)"
+)
+
+WEEKLY_TRADES_FILL_SQL = (
+    "WITH " + ",\n".join([
+        sql_raw_cte(), _FILLED_CTE_SQL, PARSED_CTE_SQL.replace("FROM raw\n)", "FROM filled\n)"),
+        REASON_CTE_SQL, CLEAN_CTE_SQL,
+    ]) + "\n" + _WEEKLY_BODY
+)
+
+_BOTH_FEEDS_RAW_SQL = (
+    "raw AS (\n  SELECT row_id, " + ", ".join(f"{sql_unmark(f)} AS {f}" for f in TRADE_FIELDS)
+    + " FROM trade_rows\n  UNION ALL\n  SELECT CAST(NULL AS BIGINT) AS row_id, "
+    + ", ".join(f"{sql_unmark(f)} AS {f}" for f in TRADE_FIELDS) + " FROM trade_rows_legacy\n)"
+)
+
+WEEKLY_TRADES_ALL_FEEDS_SQL = (
+    "WITH " + ",\n".join([_BOTH_FEEDS_RAW_SQL, PARSED_CTE_SQL, REASON_CTE_SQL, CLEAN_CTE_SQL]) + "\n" + _WEEKLY_BODY
+)

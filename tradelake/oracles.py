@@ -28,6 +28,8 @@ STATEMENTS = {
     "weekly_pnl": aggregates.WEEKLY_PNL_SQL,
     "weekly_trades_monday": aggregates.WEEKLY_TRADES_MONDAY_SQL,
     "weekly_trades_dedup": aggregates.WEEKLY_TRADES_DEDUP_SQL,
+    "weekly_trades_fill": aggregates.WEEKLY_TRADES_FILL_SQL,
+    "weekly_trades_all_feeds": aggregates.WEEKLY_TRADES_ALL_FEEDS_SQL,
     "weekly_aggregate_strict": aggregates.WEEKLY_AGGREGATE_STRICT_SQL,
     "group_count": aggregates.GROUP_COUNT_SQL,
     "client_totals": reports.CLIENT_TOTALS_SQL,
