@@ -35,10 +35,8 @@ def read_trade_csv(
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        # Keep empty and marker text as written; markers are mapped below so
-        # the mapping is the same for every source.
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        # Empty fields read as NULL or '' - both are missing markers, mapped
+        # below the same way for every source.
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
