@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,20 +77,42 @@ class WeeklyMart:
         self.mark_path = f"{self.path}/_mark"
 
     # -- state -------------------------------------------------------------
+    def _fs(self):
+        sc = self.spark.sparkContext
+        jvm = sc._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.mark_path}/mark.json")
+        return jvm, path, path.getFileSystem(sc._jsc.hadoopConfiguration())
+
     def mark(self) -> dt.datetime | None:
-        try:
-            row = self.spark.read.schema("mark string").json(self.mark_path).first()
-        except Exception:
-            return None
-        if row is None or row["mark"] is None:
+        """The stored high-water mark, or None before the first build."""
+        jvm, path, fs = self._fs()
+        if not fs.exists(path):
             return None
-        return dt.datetime.fromisoformat(row["mark"])
+        stream = fs.open(path)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+        finally:
+            stream.close()
+        value = json.loads(text or "{}").get("mark")
+        return dt.datetime.fromisoformat(value) if value else None
 
     def _write_mark(self, mark: dt.datetime) -> None:
+        """Store the mark: a small file written next to its final name and
+        renamed over the previous one in one step."""
+        jvm, path, fs = self._fs()
         payload = json.dumps({"mark": _as_utc(mark).isoformat()})
-        self.spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self.mark_path
-        )
+        staging = jvm.org.apache.hadoop.fs.Path(f"{self.mark_path}/.mark.json.{uuid.uuid4().hex}")
+        out = fs.create(staging, True)
+        try:
+            out.write(bytearray(payload.encode("utf-8")))
+        finally:
+            out.close()
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), conf)
+        opts = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        fc.rename(staging, path, opts)
 
     def read(self) -> DataFrame:
         """The mart as stored."""
