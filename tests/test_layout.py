@@ -10,6 +10,8 @@ ROOT = pathlib.Path(__file__).resolve().parents[1]
 def test_library_and_tests_import_nothing_from_the_entry_module():
     for folder in ("tradelake", "tests"):
         for path in (ROOT / folder).rglob("*.py"):
+            if path.resolve() == pathlib.Path(__file__).resolve():
+                continue
             text = path.read_text()
             assert "import _checks" not in text and "from _checks" not in text, path
             assert "import __spark_entry__" not in text, path
