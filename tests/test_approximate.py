@@ -56,10 +56,18 @@ def test_exact_quantiles_match_a_sorted_list(spark):
     assert got.get("e", [None])[0] is None
 
 
-def test_describe_paths_agree(spark):
+def test_describe_matches_spark_aggregates(spark):
+    from pyspark.sql import functions as F
+
     raw = read_table(spark, data_dir("sf0.01"), "trade_rows")
-    small = {r.column_name: r for r in profiling.describe(raw).collect()}
-    selected = {r.column_name: r for r in profiling.describe(raw, map_limit=0).collect()}
+    got = {r.column_name: r for r in profiling.describe(raw).collect()}
+    nums = profiling.numeric_fields(raw)
     for c in ("user_id", "quantity", "price"):
-        for f in ("count", "p25", "p50", "p75", "min", "max"):
-            assert small[c][f] == selected[c][f] or abs(small[c][f] - selected[c][f]) <= 1e-9 * abs(small[c][f])
+        e = nums.agg(
+            F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
+            F.min(c).alias("min"), F.max(c).alias("max"), F.percentile(F.col(c), [0.25, 0.5, 0.75]).alias("q"),
+        ).first()
+        g = got[c]
+        assert g["count"] == e["count"] and g["min"] == e["min"] and g["max"] == e["max"]
+        for a, b in ((g.mean, e.mean), (g.stddev, e.stddev), (g.p25, e.q[0]), (g.p50, e.q[1]), (g.p75, e.q[2])):
+            assert abs(a - b) <= 1e-9 * max(1.0, abs(b)), (c, a, b)

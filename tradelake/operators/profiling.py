@@ -53,39 +53,35 @@ def numeric_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def exact_quantiles(
-    long: DataFrame, key: str, value: str, qs: Sequence[float], partitions: int | None = None
-) -> dict:
-    """Exact, linearly interpolated quantiles of ``value`` per ``key``: the
-    value at 0-based position q * (n - 1) in ascending order, interpolated
-    between neighbours.
-
-    A distributed selection, so no task ever holds every distinct value:
-
-    1. count rows per distinct (key, value) - a partial aggregate;
-    2. range-partition those counts by (key, value), sort each partition and
-       store the result once in the checkpoint folder, so every later step
-       sees the same partitions;
-    3. collect the row total of each (partition, key) - one row per
-       partition - and turn it into each partition's starting rank;
-    4. within the few partitions holding a wanted rank, a running sum gives
-       each value's rank interval; only the values at the wanted ranks are
-       collected (two per quantile).
-
-    Returns {key: [quantile per q]} (None for a key without values).
-    """
+def ranged_value_counts(long: DataFrame, key: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Rows per distinct (key, value), range-partitioned by (key, value),
+    sorted within each partition, tagged with the partition id ``_pid`` and
+    stored once in the checkpoint folder, so every later step sees the same
+    partitions. One pass over the input with map-side combine."""
     from tradelake.session import checkpoint_root
 
     spark = long.sparkSession
     checkpoint_root(spark)
     parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     counts = long.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = (
+    return (
         counts.repartitionByRange(parts, key, value)
         .sortWithinPartitions(key, value)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
+
+
+def select_quantiles(ranged: DataFrame, key: str, value: str, qs: Sequence[float]) -> dict:
+    """Exact, linearly interpolated quantiles from :func:`ranged_value_counts`.
+
+    The row total of each (partition, key) - one row per partition - gives
+    each partition's starting rank; within the few partitions holding a
+    wanted rank a running sum gives each value's rank interval, and only the
+    values at the wanted ranks are collected (two per quantile). No task
+    ever holds every distinct value. Returns {key: [quantile per q]}.
+    """
+    spark = ranged.sparkSession
     stats = sorted(
         (r["_pid"], r[key], r["_rows"])
         for r in ranged.groupBy("_pid", key).agg(F.sum("_n").alias("_rows")).collect()
@@ -97,10 +93,9 @@ def exact_quantiles(
     wanted: dict = {}
     for k, n in totals.items():
         for q in qs:
-            pos = q * (n - 1)
-            lo = int(pos // 1)
+            lo = int((q * (n - 1)) // 1)
             wanted.setdefault(k, set()).update({lo, min(lo + 1, n - 1)})
-    result = {k: [None] * len(qs) for k in {r[1] for r in stats}}
+    result = {k: [None] * len(qs) for k in totals}
     if not wanted:
         return result
     offset_df = spark.createDataFrame(offsets, f"_pid int, {key} string, _offset long")
@@ -114,9 +109,8 @@ def exact_quantiles(
     for k, ranks in wanted.items():
         for r in ranks:
             cond = cond | ((F.col(key) == F.lit(k)) & (F.col("_start") <= F.lit(r)) & (F.lit(r) < F.col("_end")))
-    found = ranked.where(cond).select(key, value, "_start", "_end").collect()
     at = {}
-    for row in found:
+    for row in ranked.where(cond).select(key, value, "_start", "_end").collect():
         for r in wanted[row[key]]:
             if row["_start"] <= r < row["_end"]:
                 at[(row[key], r)] = row[value]
@@ -133,10 +127,16 @@ def exact_quantiles(
     return result
 
 
-# Largest distinct-value count for which exact quartiles are merged in one
-# task (Spark's percentile keeps a count per distinct value); above it the
-# distributed selection runs instead.
-EXACT_QUANTILE_MAP_LIMIT = 1_000_000
+def exact_quantiles(
+    long: DataFrame, key: str, value: str, qs: Sequence[float], partitions: int | None = None
+) -> dict:
+    """Exact, linearly interpolated quantiles of ``value`` per ``key``: the
+    value at 0-based position q * (n - 1) in ascending order, interpolated
+    between neighbours, by distributed selection (see
+    :func:`ranged_value_counts` and :func:`select_quantiles`).
+    Returns {key: [quantile per q]} (None for a key without values)."""
+    return select_quantiles(ranged_value_counts(long, key, value, partitions), key, value, qs)
+
 
 DESCRIBE_SCHEMA = (
     "column_name string, count bigint, mean double, stddev double, min double, p25 double, p50 double, "
@@ -145,50 +145,68 @@ DESCRIBE_SCHEMA = (
 
 
 def describe(df: DataFrame, columns: Sequence[str] = ("user_id", "quantity", "price"), approx: bool = False,
-             accuracy: int = 10000, map_limit: int = EXACT_QUANTILE_MAP_LIMIT) -> DataFrame:
+             accuracy: int = 10000) -> DataFrame:
     """count, mean, sample stddev, min, quartiles and max per numeric field.
 
-    Exact quartiles interpolate linearly at position q * (count - 1), like
-    common data-frame libraries. A first pass computes the moments and a
-    distinct-count estimate per field; when every field has few distinct
-    values (below ``map_limit``, with a 10 % margin for the estimate) a
-    second pass merges per-value counts with Spark's ``percentile``,
-    otherwise the distributed selection :func:`exact_quantiles` runs, so no
-    task holds an unbounded value map. ``approx=True`` uses a mergeable
-    quantile sketch instead (rank error 1 / ``accuracy``): one pass.
+    Exact (default): one pass over the rows builds the table of counts per
+    distinct value (:func:`ranged_value_counts`); count, mean, min and max,
+    then the sample deviation (a second pass around the mean), and the
+    quartiles (:func:`select_quantiles`, interpolated at q * (count - 1))
+    all come from that much smaller table, so no task holds an unbounded
+    value map. ``approx=True`` uses one pass with a mergeable quantile sketch
+    (rank error 1 / ``accuracy``) and exact moments.
     """
     nums = numeric_fields(df)
     qs = [0.25, 0.5, 0.75]
     spark = df.sparkSession
-    aggs = []
-    for c in columns:
-        v = F.col(c)
-        aggs += [
-            F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-            F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-        ]
-        if approx:
-            aggs.append(F.percentile_approx(v, qs, accuracy).alias(f"{c}__q"))
-        else:
-            aggs.append(F.approx_count_distinct(v, 0.02).alias(f"{c}__distinct"))
-    stats = nums.agg(*aggs).first()
     if approx:
-        quart = {c: list(stats[f"{c}__q"] or [None] * 3) for c in columns}
-    elif all(stats[f"{c}__distinct"] * 1.1 <= map_limit for c in columns):
-        row = nums.agg(*[F.percentile(F.col(c), qs).alias(c) for c in columns]).first()
-        quart = {c: list(row[c] or [None] * 3) for c in columns}
-    else:
-        long = nums.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
-        ])).alias("_v")).select("_v.*")
-        exact = exact_quantiles(long, "column_name", "value", qs)
-        quart = {c: exact.get(c, [None] * 3) for c in columns}
-    rows = [
-        (c, stats[f"{c}__count"], stats[f"{c}__mean"], stats[f"{c}__stddev"], stats[f"{c}__min"],
-         *[None if x is None else float(x) for x in quart[c]], stats[f"{c}__max"])
-        for c in columns
-    ]
+        aggs = []
+        for c in columns:
+            v = F.col(c)
+            aggs += [
+                F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
+                F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min"),
+                F.max(v).alias(f"{c}__max"), F.percentile_approx(v, qs, accuracy).alias(f"{c}__q"),
+            ]
+        st = nums.agg(*aggs).first()
+        rows = [
+            (c, st[f"{c}__count"], st[f"{c}__mean"], st[f"{c}__stddev"], st[f"{c}__min"],
+             *[None if x is None else float(x) for x in (st[f"{c}__q"] or [None] * 3)], st[f"{c}__max"])
+            for c in columns
+        ]
+        return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
+    long = nums.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("_v")).select("_v.*")
+    ranged = ranged_value_counts(long, "column_name", "value")
+    moments = {
+        r["column_name"]: r
+        for r in ranged.groupBy("column_name").agg(
+            F.sum("_n").alias("n"),
+            (F.sum(F.col("value") * F.col("_n")) / F.sum("_n")).alias("mean"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        ).collect()
+    }
+    spread = {}
+    if moments:
+        means = spark.createDataFrame([(k, r["mean"]) for k, r in moments.items()], "column_name string, _mean double")
+        spread = {
+            r["column_name"]: r["ss"]
+            for r in ranged.join(F.broadcast(means), "column_name").groupBy("column_name").agg(
+                F.sum(F.col("_n") * (F.col("value") - F.col("_mean")) * (F.col("value") - F.col("_mean"))).alias("ss")
+            ).collect()
+        }
+    quart = select_quantiles(ranged, "column_name", "value", qs)
+    rows = []
+    for c in columns:
+        m = moments.get(c)
+        if m is None:
+            rows.append((c, 0, None, None, None, None, None, None, None))
+            continue
+        n = m["n"]
+        stddev = (spread[c] / (n - 1)) ** 0.5 if n > 1 else None
+        rows.append((c, n, m["mean"], stddev, m["min"], *[float(x) for x in quart[c]], m["max"]))
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
