@@ -189,11 +189,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     apart = open_.groupBy("token").agg(F.min("c0").alias("_lo"), F.max("c1").alias("_hi")).where("_lo < _hi").select("token")
     open_ = stored(open_.join(apart, "token", "left_semi"), "open-shingles")
     other = open_.select("token", *(F.col(c).alias(d) for c, d in (("grp", "grp2"), ("n", "m"), ("pos", "pos2"), ("c0", "d0"), ("c1", "d1"))))
-    met = open_.join(other, "token").where("grp < grp2 and (c0 != d0 or c1 != d1 or c0 != c1) and " + close)
-    # Overlap is at most the shared prefix shingles and what follows the last.
-    met = met.groupBy("grp", "grp2").agg(
-        F.count("token").alias("k"), F.first("n").alias("n"), F.first("m").alias("m"), F.max("pos").alias("i"), F.max("pos2").alias("j")
-    ).where(f"(100 + {percent}) * (k + least(n - i, m - j) - 1) >= {percent} * (n + m)").select("grp", "grp2")
+    # The first shingle a similar pair shares leaves enough behind it on both
+    # sides; rows of later ones may go.
+    early = f"(100 + {percent}) * least(n - pos, m - pos2) >= {percent} * (n + m)"
+    met = open_.join(other, "token").where("grp < grp2 and (c0 != d0 or c1 != d1 or c0 != c1) and " + early)
+    met = met.select("grp", "grp2", "n", "m").distinct()
+    # All they can share are common prefix shingles and one side's remainder.
+    prefixes = sets.join(open_.select("grp").distinct(), F.col("doc_id") == F.col("grp")).select("grp", "prefix")
+    prefixes = stored(prefixes, "open-prefixes")
+    met = met.join(prefixes, "grp").join(prefixes.toDF("grp2", "prefix2"), "grp2").where(
+        f"(100 + {percent}) * (size(array_intersect(prefix, prefix2)) + greatest(n - size(prefix), m - size(prefix2)))"
+        f" >= {percent} * (n + m)"
+    ).select("grp", "grp2")
     inner = spans.where("c0 != c1").select("grp", F.col("grp").alias("grp2"))
     left, right = placed.select("grp", F.col("id").alias("a"), F.col("c").alias("ca")), placed.select(F.col("grp").alias("grp2"), F.col("id").alias("b"), F.col("c").alias("cb"))
     rest = met.union(inner).join(left, "grp").join(right, "grp2").where("ca != cb and (grp != grp2 or a < b)").select("a", "b")
