@@ -21,7 +21,7 @@ def test_round_trip_keeps_text_and_maps_markers(spark, tmp_path):
     df = spark.createDataFrame(data, SCHEMA)
     path = str(tmp_path / "landing")
     write_trade_csv(df.select(*reversed(df.columns)), path)
-    back = read_trade_csv(spark, path, typed={"row_id": "bigint", "ingested_at": "timestamp"})
+    back = read_trade_csv(spark, path, typed={"row_id": "bigint", "ingested_at": "timestamp"}, multi_line=True)
     got = {r.row_id: r for r in back.collect()}
     assert got[1].memo == 'said "hi", left\nnext'
     assert got[1].client_type == "\tBronze " and got[1].user_id == " 3001" and got[1].quantity == "1,200"

@@ -30,11 +30,12 @@ def parse_timestamp(c: Column | str, extra_formats: Sequence[str] = ()) -> Colum
     t = strip(_col(c))
     result = F.when(t.rlike(ISO_TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
     for fmt in extra_formats:
-        # try_to_timestamp reads the wall-clock value in the session zone and
-        # the cast back to timestamp_ntz undoes it, keeping the written time.
-        result = F.coalesce(
-            result, F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
-        )
+        # Read as a UTC time and count on from the epoch: the session's zone,
+        # which may skip an hour in spring, never touches the written time.
+        instant = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(f"{fmt} XX"))
+        seconds = (F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        result = F.coalesce(result, epoch + F.make_dt_interval(secs=seconds))
     return result
 
 

@@ -117,26 +117,12 @@ def null_timestamp_rows(df: DataFrame) -> DataFrame:
 def cited_null_timestamps(df: DataFrame, limit: int = 5) -> list:
     """The rows an error about missing timestamps cites: the ``limit``
     smallest distinct row ids with their raw timestamp.
-
-    A bounded top-k over the offending rows is taken first (no shuffle);
-    copies share a row id, so only when that sample holds fewer than
-    ``limit`` distinct ids does it fall back to an exact distinct.
     """
     offenders = null_timestamp_rows(df)
     if "row_id" not in offenders.columns:
         return [tuple(r) for r in offenders.select("timestamp").limit(limit).collect()]
-    pairs = offenders.select("row_id", "timestamp")
-    sample = pairs.orderBy("row_id").limit(limit * 10).collect()
-    seen: dict = {}
-    for r in sample:
-        seen.setdefault(r["row_id"], r["timestamp"])
-    if len(seen) < limit and len(sample) == limit * 10:
-        exact = (
-            pairs.groupBy("row_id").agg(F.first("timestamp").alias("timestamp"))
-            .orderBy("row_id").limit(limit).collect()
-        )
-        seen = {r["row_id"]: r["timestamp"] for r in exact}
-    return [(k, seen[k]) for k in sorted(seen)[:limit]]
+    cited = offenders.groupBy("row_id").agg(F.min("timestamp").alias("timestamp")).orderBy("row_id").limit(limit)
+    return [tuple(r) for r in cited.collect()]
 
 
 def handle_null_timestamps(df: DataFrame, mode: str = "error", fill_value: str | None = None) -> DataFrame:
@@ -200,11 +186,11 @@ def clean_trades(
         signed_cashflow("px", "qty", "side_norm").alias("cashflow"),
         *[F.col(c) for c in extra],
     )
-    # Emit each kept row through a 0-or-1 element generator instead of a
+    # Emit each kept row through a generator of one record or none instead of a
     # Filter: Catalyst pushes a filter below the projection by inlining it,
     # which would parse every timestamp, quantity and price twice. Here each
     # field is parsed once per row, inside one generated code stage.
-    return parsed.select(F.inline(F.filter(F.array(record), lambda r: keep_row)))
+    return parsed.select(F.inline(F.when(keep_row, F.array(record))))
 
 
 def rejected_rows(df: DataFrame, extra_formats: Sequence[str] = ()) -> DataFrame:

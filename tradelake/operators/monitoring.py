@@ -113,14 +113,13 @@ def quality_gates_by_file(df: DataFrame, rules: DataFrame, as_of=None) -> DataFr
     to find which upstream file broke a threshold.
 
     Measures are one aggregate grouped by file (map-side combined). The
-    rules table is configuration-sized: it is broadcast to the per-file
-    measures, and the few rules naming an unknown column or kind (NULL
+    rules are joined to the per-file measures, and the few rules naming an unknown column or kind (NULL
     observed share, failed) are collected and attached to every file as
     literals.
     """
     observed = observed_rates(df, as_of, by=("src_file",))
     r = rules.select("rule", "column_name", "kind", "max_percent")
-    known = observed.join(F.broadcast(r), ["column_name", "kind"], "inner").select(
+    known = observed.join(r, ["column_name", "kind"], "inner").select(
         "src_file", "rule", "column_name", "kind", "max_percent", "observed_percent",
         F.coalesce(F.col("observed_percent") <= F.col("max_percent"), F.lit(False)).alias("passed"),
     )
@@ -262,6 +261,26 @@ def missing_coverage_tier_week(clean: DataFrame, as_of=None, tiers: Sequence[str
     return expected.join(seen, ["client_type", "week_start_date"], "left_anti")
 
 
+def client_gaps(clean: DataFrame, as_of=None) -> DataFrame:
+    """Ranges of weeks without a clean trade of an account that has traded
+    before: user_id, first_missing_week, last_missing_week, missing_weeks.
+
+    An account is expected from its first week to the last week of the data.
+    Each account keeps one row per week it traded in, however many trades
+    it has; a range is the space between two of them, or up to the end.
+    """
+    until = clean.where((F.col("timestamp") <= as_of_literal(as_of)) & F.col("user_id").isNotNull())
+    seen, _, last = _seen_and_span(until, ["user_id"])
+    following = F.lead("week_start_date").over(Window.partitionBy("user_id").orderBy("week_start_date"))
+    gaps = seen.select(
+        "user_id",
+        F.date_add("week_start_date", 7).alias("first_missing_week"),
+        F.date_sub(F.coalesce(following, F.date_add(F.lit(last).cast("date"), 7)), 7).alias("last_missing_week"),
+    )
+    weeks = (F.datediff("last_missing_week", "first_missing_week") / 7 + 1).cast("long")
+    return gaps.where("first_missing_week <= last_missing_week").withColumn("missing_weeks", weeks)
+
+
 def missing_coverage_symbol_week(clean: DataFrame, symbols: DataFrame, as_of=None) -> DataFrame:
     """(symbol, week) pairs where a listed symbol was expected (listed on or
     before the week's last day, not delisted before its first) in the data

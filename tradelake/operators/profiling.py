@@ -263,17 +263,18 @@ def null_share(df: DataFrame, fields: Sequence[str] = TRADE_FIELDS) -> DataFrame
     return out.withColumn("missing_percent", rounded_percent("missing_cells", "total_cells"))
 
 
-def duplicate_count(df: DataFrame, fields: Sequence[str] = TRADE_FIELDS) -> DataFrame:
+def duplicate_count(df: DataFrame, fields: Sequence[str] = TRADE_FIELDS, row_key: str = "row_id") -> DataFrame:
     """Rows repeating an earlier row: over the trade fields as written
-    (duplicate_rows) and over every column (exact_copies). Nothing removed.
+    (duplicate_rows) and as landed copies (exact_copies). Nothing removed.
 
-    All columns are grouped once with map-side combine; the trade-field
-    count then groups the already distinct rows again, so the second
-    shuffle only carries distinct combinations.
+    Rows with one ``row_key`` are copies of one line, so long free text never
+    enters the shuffle; without that column, copies are equal in every column.
+    Rows are grouped once with map-side combine; the trade-field count then
+    groups the already distinct rows again.
     """
     df = require_columns(df)
-    all_cols = df.columns
-    per_row = df.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n"))
+    keys = [row_key, *fields] if row_key in df.columns else df.columns
+    per_row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     per_fields = per_row.groupBy(*fields).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct_rows"))
     return per_fields.agg(
         (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("duplicate_rows"),

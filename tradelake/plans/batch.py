@@ -3,7 +3,7 @@
 Each function takes a session and the folder holding ``trade_rows.parquet``
 (and, where needed, ``trade_rows_legacy``, ``watch_symbols`` and
 ``quality_rules``) and returns a DataFrame. Jobs that store data write under
-a fresh folder below the session's shared checkpoint folder.
+the session's shared checkpoint folder.
 
 Fixed report parameters: reference time ``AS_OF`` for future-dated checks,
 high-water mark ``REFRESH_MARK`` for the incremental refresh and the fill
@@ -22,7 +22,7 @@ from tradelake.operators import aggregates, cleaning, monitoring, profiling, rep
 from tradelake.plans import storage
 from tradelake.plans.etl_job import run_etl_from_path
 from tradelake.plans.incremental import WeeklyMart, refresh_rounds
-from tradelake.session import job_folder
+from tradelake.session import job_folder, output_folder
 from tradelake.sources.trades import TRADE_FIELDS, normalize_headers, read_table, read_trade_rows
 
 AS_OF = "2025-06-30 00:00:00"
@@ -108,7 +108,11 @@ def deduplicate(spark, folder):
 # -- aggregates and reports ------------------------------------------------
 
 def weekly_trades(spark, folder):
-    return weekly(spark, folder)
+    """Store the validation report and, apart from it, the weekly aggregate,
+    each replacing the last run's, and return the aggregate as stored."""
+    out = output_folder(spark, "weekly_trades", folder)
+    storage.store_table(validation_report(spark, folder), f"{out}/validation")
+    return storage.store_table(weekly(spark, folder), f"{out}/weekly")
 
 
 def weekly_aggregate(spark, folder):
@@ -168,8 +172,10 @@ def client_totals(spark, folder):
 
 def top_clients(spark, folder):
     """The three bronze users with the largest traded volume and their net
-    cashflow."""
-    return reports.top_clients_from_clean(clean(spark, folder), tier="bronze", k=3)
+    cashflow; also written as a CSV report that replaces the last run's."""
+    top = reports.top_clients_from_clean(clean(spark, folder), tier="bronze", k=3)
+    storage.write_report(top, f"{output_folder(spark, 'top_clients', folder)}/top_clients.csv")
+    return top
 
 
 def top_clients_per_tier(spark, folder):
@@ -199,7 +205,8 @@ def report_labels(spark, folder):
 # -- validation ------------------------------------------------------------
 
 def validation_report(spark, folder):
-    return validation.validation_report(trades(spark, folder), AS_OF)
+    """Every broken format rule; only the absent fields where any is absent."""
+    return validation.validation_report(read_table(spark, folder, "trade_rows"), AS_OF)
 
 
 def invalid_timestamp(spark, folder):
@@ -333,6 +340,11 @@ def file_quality_summary(spark, folder):
     return monitoring.file_quality_summary(trades(spark, folder), AS_OF)
 
 
+def missing_coverage_client(spark, folder):
+    """Ranges of weeks in which a known account has no clean trade."""
+    return monitoring.client_gaps(clean(spark, folder), AS_OF)
+
+
 def resent_trades(spark, folder):
     """Lines re-sent under a new row id, with how long after the first."""
     return monitoring.resent_trades(read_table(spark, folder, "trade_rows"))
@@ -347,20 +359,20 @@ def landing_day_quality(spark, folder):
 def table_overwrite(spark, folder):
     """Store the weekly aggregate as table ``weekly_trades`` (replacing any
     earlier content) and return it as read back."""
-    out = job_folder(spark, "table_overwrite")
+    out = output_folder(spark, "table_overwrite", folder)
     return storage.store_table(weekly(spark, folder), f"{out}/weekly_trades", name="weekly_trades")
 
 
 def csv_report_sink(spark, folder):
     """Write the top-clients report as one CSV file and read it back."""
-    out = job_folder(spark, "csv_report_sink")
-    path = storage.write_report(top_clients(spark, folder), f"{out}/top_clients.csv")
+    out = output_folder(spark, "csv_report_sink", folder)
+    path = storage.write_report(reports.top_clients_from_clean(clean(spark, folder), tier="bronze", k=3), f"{out}/top_clients.csv")
     return storage.read_top_clients_csv(spark, path)
 
 
 def etl_run(spark, folder):
     """The batch job in drop mode with PnL on; returns its summary row."""
-    out = job_folder(spark, "etl_run")
+    out = output_folder(spark, "etl_run", folder)
     return run_etl_from_path(
         spark, f"{folder.rstrip('/')}/trade_rows.parquet", out, "parquet",
         null_timestamp_mode="drop", include_pnl=True, as_of=AS_OF,
@@ -368,12 +380,12 @@ def etl_run(spark, folder):
 
 
 def layered_tables(spark, folder):
-    out = job_folder(spark, "layered_tables")
+    out = output_folder(spark, "layered_tables", folder)
     return storage.materialize_layers(read_table(spark, folder, "trade_rows"), out)
 
 
 def partitioned_parquet(spark, folder):
-    out = job_folder(spark, "partitioned_parquet")
+    out = output_folder(spark, "partitioned_parquet", folder)
     storage.write_partitioned_clean(clean(spark, folder), out)
     return storage.partition_row_counts(spark, out)
 

@@ -84,7 +84,7 @@ class WeeklyMart:
         return jvm, path, path.getFileSystem(sc._jsc.hadoopConfiguration())
 
     def mark(self) -> dt.datetime | None:
-        """The stored high-water mark, or None before the first build."""
+        """The stored high-water mark, or None before the first build and during one."""
         jvm, path, fs = self._fs()
         if not fs.exists(path):
             return None
@@ -97,11 +97,11 @@ class WeeklyMart:
         value = json.loads(text or "{}").get("mark")
         return dt.datetime.fromisoformat(value) if value else None
 
-    def _write_mark(self, mark: dt.datetime) -> None:
+    def _write_mark(self, mark: dt.datetime | None) -> None:
         """Store the mark: a small file written next to its final name and
         renamed over the previous one in one step."""
         jvm, path, fs = self._fs()
-        payload = json.dumps({"mark": _as_utc(mark).isoformat()})
+        payload = json.dumps({"mark": mark and _as_utc(mark).isoformat()})
         staging = jvm.org.apache.hadoop.fs.Path(f"{self.mark_path}/.mark.json.{uuid.uuid4().hex}")
         out = fs.create(staging, True)
         try:
@@ -153,7 +153,10 @@ class WeeklyMart:
     def build(self, raw: DataFrame, upto) -> int:
         """Build the clean layer and the mart from rows landed up to
         ``upto``, replacing any earlier content; store ``upto`` as the mark.
-        Returns the number of weeks in the mart."""
+        Returns the number of weeks in the mart. While it runs there is no
+        mark, so after a stop a refresh refuses to start until the build is
+        repeated."""
+        self._write_mark(None)
         self._write_clean(clean_trades(landed_between(raw, None, upto)), INITIAL_BATCH, "static")
         clean = self.clean_layer()
         self._write_weeks(weekly_trades(clean.drop("landed_after")), "static")

@@ -43,30 +43,26 @@ def with_period_columns(clean: DataFrame) -> DataFrame:
     )
 
 
-def cluster_by_week(df: DataFrame, files_per_week: int = 8) -> DataFrame:
-    """Cluster rows by week before a week-partitioned write, spread over up
-    to ``files_per_week`` tasks per week.
-
-    Clustering keeps the file count near weeks x ``files_per_week`` instead
-    of tasks x weeks; the spread is a hash of the whole row, so a week
-    holding a third of all rows is still written by several tasks, and a
-    retried task sends every row to the same place as before.
+def cluster_by_week(df: DataFrame) -> DataFrame:
+    """Bring the rows of a week together before a week-partitioned write.
+
+    Adaptive execution splits weeks that are too large for one task and puts
+    small ones together, so files stay near the advised size at any scale.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_week))
-    return df.repartition("week_start_date", salt)
+    return df.hint("rebalance", "week_start_date")
 
 
-def write_partitioned_clean(clean: DataFrame, path: str, files_per_week: int = 8) -> None:
+def write_partitioned_clean(clean: DataFrame, path: str, only_given_weeks: bool = False) -> None:
     """Store clean rows partitioned by year, month and week start.
 
-    Rows are clustered by week (see :func:`cluster_by_week`); dynamic
-    partition overwrite replaces only the weeks present, so a rerun or a
-    late batch rewrites exactly its own partitions.
+    Replaces the whole layer, or with ``only_given_weeks`` just the weeks
+    that ``clean`` holds; those must then be complete, as their earlier rows
+    go.
     """
     (
-        cluster_by_week(with_period_columns(clean), files_per_week)
+        cluster_by_week(with_period_columns(clean))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if only_given_weeks else "static")
         .partitionBy("year", "month", "week_start_date")
         .parquet(path)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,12 +31,16 @@ def build_session(app_name: str = "tradelake", master: str | None = None, conf:
     return b.getOrCreate()
 
 
+def _shared_base(spark: SparkSession) -> str:
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
-    Read from the running context (or ``spark.checkpoint.dir``). Only a
-    local-mode session without one gets a fresh temporary folder; on a
-    cluster a machine-local folder would not be shared, so it is an error.
+    Read from the running context or ``spark.checkpoint.dir``; without
+    either, a folder in the warehouse, which all of a cluster shares too.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -46,13 +50,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if sc.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="tradelake-")
-        sc.setCheckpointDir(path)
-        return path
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(_shared_base(spark))
+    return _shared_base(spark)
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/tradelake/{job}/{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that ``job`` keeps its output for the input ``source`` in:
+    the same on every run, so that a rerun replaces the earlier output."""
+    return f"{_shared_base(spark)}/tradelake/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"

@@ -17,16 +17,16 @@ def read_trade_csv(
     path: str,
     typed: dict[str, str] | None = None,
     markers=MISSING_MARKERS,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header line, binding columns by header name.
 
     Every field is read as text so validation still sees what was written;
     a field equal to a missing marker (the empty field included) becomes
     NULL. ``typed`` casts named id or landing columns afterwards, e.g.
-    ``{"row_id": "bigint"}``. Quoted fields may hold commas, quotes and line
-    breaks; ``multi_line=False`` lets Spark split large files but then a
-    field may not contain a line break.
+    ``{"row_id": "bigint"}``. Quoted fields may hold commas and quotes.
+    Large files are split over tasks; ``multi_line=True`` also allows line
+    breaks inside fields, but then one task reads each file whole.
     """
     df = (
         spark.read.option("header", True)
