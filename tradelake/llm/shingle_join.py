@@ -50,10 +50,10 @@ class Shingles:
         self.firsts = np.searchsorted(self.owner, np.arange(len(texts) + 1))
 
 
-def common_shingles(docs: DataFrame, size: int, most: int = 1 << 16) -> np.ndarray:
+def common_shingles(docs: DataFrame, size: int, most: int = 1 << 18) -> np.ndarray:
     """Hashes of the shingles that most documents share, rarest first.
 
-    Counts those that three documents of one block share. Only the order of
+    Counts those that documents of one block share. Only the order of
     the join depends on them, never its result, so ``most`` bounds what is
     sent to the tasks without leaving anything out.
     """
@@ -62,7 +62,7 @@ def common_shingles(docs: DataFrame, size: int, most: int = 1 << 16) -> np.ndarr
         for batch in batches:
             for _, part in blocks(batch.column(0)):
                 values, counts = np.unique(Shingles(part, size).values, return_counts=True)
-                often = counts > 2
+                often = counts > 1
                 yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often], pa.int64())], ["shingle", "n"])
 
     found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
