@@ -1,6 +1,8 @@
 """Streaming jobs against their batch equivalents, including a stop and
 restart from the checkpoint with more files landed in between."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tests.conftest import data_dir
 from tradelake.operators import aggregates, cleaning, monitoring, reports
 from tradelake.sources.trades import read_table
 from tradelake.streaming import jobs
-from tradelake.streaming.sources import read_landing_stream
+from tradelake.streaming.sources import LANDED_SCHEMA, read_landing_stream
 
 AS_OF = "2025-06-30 00:00:00"
 
@@ -81,7 +83,8 @@ def test_weekly_stream_equals_batch(spark, raw, months, tmp_path):
     still_open = jobs.open_weeks(spark.read.parquet(f"{landing}/*"), res.watermark, AS_OF)
     got = closed.unionByName(still_open)
     clean = cleaning.clean_trades(raw).where(F.col("timestamp") <= F.lit(AS_OF).cast("timestamp_ntz"))
-    assert res.rows_dropped_late == 0
+    late = jobs.late_trades(raw, closed, res.watermark, AS_OF)
+    assert late.count() > 0 and late.where("late_trades != 0").count() == 0
     assert closed.count() > 0
     assert sorted_rows(got) == sorted_rows(aggregates.weekly_trades(clean))
     future = spark.read.parquet(str(tmp_path / "future"))
@@ -134,3 +137,40 @@ def test_weekly_stream_restart_neither_loses_nor_repeats(spark, raw, months, tmp
     got = closed.unionByName(jobs.open_weeks(spark.read.parquet(f"{landing}/*"), res.watermark, AS_OF))
     clean = cleaning.clean_trades(raw).where(F.col("timestamp") <= F.lit(AS_OF).cast("timestamp_ntz"))
     assert sorted_rows(got) == sorted_rows(aggregates.weekly_trades(clean))
+
+
+def trades(spark, folder, days):
+    """One file with a valid made-up trade on each of the given days."""
+    rows = [
+        (i, f"{day} 10:00:00", "7", "gold", "AAPL", "buy", "2", "10.5", None, folder, dt.datetime(2024, 12, 1))
+        for i, day in enumerate(days)
+    ]
+    spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.parquet(folder)
+
+
+def test_late_trades_are_counted_one_by_one(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    args = (str(tmp_path / "mart"), str(tmp_path / "future"), str(tmp_path / "ckpt"), AS_OF)
+    trades(spark, f"{landing}/a", ["2024-01-03", "2024-01-04", "2024-06-05"])
+    jobs.streaming_weekly(stream_of(spark, landing), *args)
+    # Five trades of one group for a week that has closed, one for a closed week nobody traded in.
+    trades(spark, f"{landing}/b", ["2024-01-05"] * 5 + ["2024-02-07", "2024-06-06"])
+    res = jobs.streaming_weekly(stream_of(spark, landing), *args)
+    mart, landed = spark.read.parquet(args[0]), spark.read.parquet(f"{landing}/*")
+    late = jobs.late_trades(landed, mart, res.watermark, AS_OF).orderBy("week_start_date")
+    assert [tuple(r)[1:] for r in late.collect()] == [(7, 2, 5), (1, 0, 1)]
+    assert jobs.late_trades(landed, mart, None, AS_OF).count() == 0
+
+
+def test_restart_without_new_files_repeats_no_week_or_day(spark, raw, months, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(raw, landing, months[:4])
+    weekly = (str(tmp_path / "mart"), str(tmp_path / "future"), str(tmp_path / "weekly"), AS_OF)
+    daily = (str(tmp_path / "days"), str(tmp_path / "daily"), AS_OF)
+    for job, args in ((jobs.streaming_weekly, weekly), (jobs.landing_day_quality_stream, daily)):
+        first = job(stream_of(spark, landing), *args)
+        again = job(stream_of(spark, landing), *args)
+        assert again.watermark == first.watermark is not None
+    closed = spark.read.parquet(weekly[0])
+    still_open = jobs.open_weeks(raw, jobs.stored_watermark(spark, f"{weekly[2]}/weekly"), AS_OF)
+    assert closed.join(still_open, "week_start_date", "left_semi").count() == 0

@@ -9,14 +9,16 @@ landed, in bounded micro-batches, and stop; run them on a schedule, or pass
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.calendar import ntz_as_utc, utc_date
 from tradelake.functions.money import signed_cashflow
-from tradelake.operators.cleaning import TRADE_FIELDS, parsed_trades
+from tradelake.operators.aggregates import weekly_trades
+from tradelake.operators.cleaning import TRADE_FIELDS, clean_trades, parsed_trades
 from tradelake.operators.validation import any_rule_broken, as_of_literal
 from tradelake.sources.csv_files import write_single_csv
 from tradelake.streaming.sources import run_to_end
@@ -28,6 +30,17 @@ def _trigger(writer, trigger):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def stored_watermark(spark: SparkSession, checkpoint: str) -> str | None:
+    """The watermark up to which a finished stream has closed its windows.
+
+    Read from the stream's checkpoint, so it is known after a restart too,
+    even one that found no new files. None before any window could close.
+    """
+    reached = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+    ms = spark.read.text(f"{checkpoint}/offsets").agg(F.max(reached)).first()[0]
+    return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).isoformat() if ms else None
+
+
 # -- landing de-duplication -------------------------------------------------
 
 def dedupe_landing(
@@ -110,7 +123,6 @@ WEEK_WINDOW_OFFSET = "5 days"  # epoch day 0 is a Thursday; +5 days aligns windo
 @dataclass
 class StreamingWeeklyResult:
     progress: list = field(default_factory=list)
-    rows_dropped_late: int = 0
     watermark: str | None = None
 
 
@@ -153,7 +165,8 @@ def streaming_weekly(
     Future-dated clean rows go to ``quarantine_path``. The rest are grouped
     in tumbling seven-day event-time windows with a watermark of ``delay``;
     each week is appended to ``mart_path`` once the watermark passes its
-    end, and rows for a week already closed are dropped and counted.
+    end, and rows for a week already closed are dropped; ``late_trades``
+    counts them.
     """
     ok, future = clean_event_stream(stream, as_of)
     q_future = _trigger(
@@ -178,31 +191,38 @@ def streaming_weekly(
     ).start(mart_path)
     progress = run_to_end(q)
     run_to_end(q_future)
-    dropped = sum(
-        int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        for p in progress for op in (p.get("stateOperators") or [])
-    )
-    wm = None
-    for p in progress:
-        wm = (p.get("eventTime") or {}).get("watermark", wm)
-    return StreamingWeeklyResult(progress=progress, rows_dropped_late=dropped, watermark=wm)
+    return StreamingWeeklyResult(progress, stored_watermark(stream.sparkSession, f"{checkpoint}/weekly"))
+
+
+def _week_end() -> Column:
+    return F.timestamp_micros((F.unix_date("week_start_date").cast("long") + 7) * F.lit(86_400_000_000))
 
 
 def open_weeks(landed: DataFrame, watermark: str | None, as_of=None) -> DataFrame:
     """The weeks a weekly stream still holds open: aggregates of windows
     ending after ``watermark``, computed in batch from the landed files.
     Used to close the books when no later data will arrive."""
-    from tradelake.operators.aggregates import weekly_trades
-    from tradelake.operators.cleaning import clean_trades
-
     clean = clean_trades(landed).where(F.col("timestamp") <= as_of_literal(as_of))
     agg = weekly_trades(clean)
-    if watermark is None:
-        return agg
-    week_end = F.timestamp_micros(
-        (F.unix_date("week_start_date").cast("long") + 7) * F.lit(86_400_000_000)
+    return agg if watermark is None else agg.where(_week_end() > F.to_timestamp(F.lit(watermark)))
+
+
+def late_trades(landed: DataFrame, mart: DataFrame, watermark: str | None, as_of=None) -> DataFrame:
+    """Trades that arrived after their week had closed, per closed week:
+    week_start_date, landed_trades, stored_trades and late_trades.
+
+    ``landed`` holds the files the stream has read, ``mart`` the weeks it has
+    stored. What landed for a closed week and is not in the mart came late.
+    """
+    clean = clean_trades(landed).where(F.col("timestamp") <= as_of_literal(as_of))
+    arrived = clean.groupBy("week_start_date").agg(F.count(F.lit(1)).alias("landed_trades"))
+    arrived = arrived.where(_week_end() <= F.to_timestamp(F.lit(watermark).cast("string")))
+    kept = mart.groupBy("week_start_date").agg(F.sum("trade_count").alias("stored_trades"))
+    stored = F.coalesce("stored_trades", F.lit(0))
+    return arrived.join(kept, "week_start_date", "left").select(
+        "week_start_date", "landed_trades", stored.alias("stored_trades"),
+        (F.col("landed_trades") - stored).alias("late_trades"),
     )
-    return agg.where(week_end > F.to_timestamp(F.lit(watermark)))
 
 
 # -- landing-day quality counts ---------------------------------------------
@@ -240,10 +260,7 @@ def landing_day_quality_stream(
         trigger,
     ).start(out_path)
     progress = run_to_end(q)
-    wm = None
-    for prog in progress:
-        wm = (prog.get("eventTime") or {}).get("watermark", wm)
-    return StreamingDaysResult(progress=progress, watermark=wm)
+    return StreamingDaysResult(progress, stored_watermark(stream.sparkSession, checkpoint))
 
 
 def read_landing_day_quality(spark: SparkSession, path: str) -> DataFrame:

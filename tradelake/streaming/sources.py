@@ -19,20 +19,24 @@ def read_landing_stream(
     schema: StructType | str = LANDED_SCHEMA,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Files arriving under ``path`` (a folder or glob) as a stream, oldest
-    first. ``max_files_per_trigger`` bounds each micro-batch."""
+    first. ``max_files_per_trigger`` bounds each micro-batch. Large CSV files
+    are split over tasks unless ``multi_line`` allows line breaks inside
+    fields."""
     reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", multi_line)
     return reader.load(path)
 
 
 def run_to_end(query) -> list[dict]:
-    """Wait for an available-now query to finish; return its progress
-    reports. Raises the query's error, if any."""
+    """Wait for an available-now query to finish; return its latest progress
+    reports (Spark keeps the last 100 by default, so totals over a whole run
+    must come from stored data). Raises the query's error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
