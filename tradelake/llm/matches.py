@@ -29,13 +29,18 @@ def with_spans(docs: DataFrame, find: Callable[[str], tuple[list[Span], list[Spa
     return docs.withColumn(name, F.arrow_udf(scan, f"struct<plain:array<{SPAN_TYPE}>,added:array<{SPAN_TYPE}>>")(F.col(text)))
 
 
-def free_of(found: list[Span], taken: list[Span]) -> list[Span]:
-    """The spans of ``found`` that overlap none of ``taken`` and no earlier
-    one of their own kind."""
+def beyond(found: list[Span], taken: list[Span]) -> list[Span]:
+    """The spans of ``found`` that lie inside none of ``taken`` and inside no
+    other one of their own kind. One that only touches a taken span stays, as
+    its other part would be lost."""
     out: list[Span] = []
+    taken, i, reach, own = sorted(taken, key=lambda s: s[1]), 0, 0, {}
     for kind, start, end in sorted(found, key=lambda s: (s[1], -s[2])):
-        if all(end <= s or start >= e for _, s, e in taken) and all(end <= s or start >= e or k != kind for k, s, e in out):
+        while i < len(taken) and taken[i][1] <= start:
+            reach, i = max(reach, taken[i][2]), i + 1
+        if end > max(reach, own.get(kind, 0)):
             out.append((kind, start, end))
+            own[kind] = end
     return out
 
 

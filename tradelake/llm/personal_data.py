@@ -14,7 +14,7 @@ import unicodedata
 
 from pyspark.sql import DataFrame
 
-from tradelake.llm.matches import Span, free_of, with_spans
+from tradelake.llm.matches import Span, beyond, with_spans
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -144,7 +144,7 @@ def find_identifiers(text: str, table: dict | None = None) -> tuple[list[Span],
         return plain, []
     copy, starts, ends = normalised(text, table)
     found = [(kind, starts[a], ends[b - 1]) for kind, a, b in plain_identifiers(copy)]
-    return plain, free_of(found, plain)
+    return plain, beyond(found, plain)
 
 
 def scan_personal_data(docs: DataFrame, text: str = "text", name: str = "personal_data") -> DataFrame:

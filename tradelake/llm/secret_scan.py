@@ -10,7 +10,6 @@ text of the same look has no such structure.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.matches import Span, free_of, with_spans
+from tradelake.llm.matches import Span, beyond, with_spans
 
 _ASSIGN = re.compile(
     r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.ASCII
@@ -26,11 +25,17 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-_LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{40}")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{4,})*={0,2}")
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}")
+_LINES = re.compile(r"[A-Za-z0-9+/_-]+(?:\r?\n[A-Za-z0-9+/_-]+)*")
+_LINE = re.compile(r"[^\r\n]+")
+_PADDING = re.compile("={0,2}")
 _HEX_DIGITS = re.compile(r"[0-9a-fA-F]+")
 _BLOCK = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----[^-]*-----END \1-----")
 _OPENSSH = b"openssh-key-v1\0"
+# A sequence that starts with version 0 or 1, or the name of the other format.
+_KEY_START = re.compile(
+    rb"\x30(?:[\x00-\x7f]|\x81.|\x82.{2}|\x83.{3}|\x84.{4})\x02\x01[\x00\x01]|" + re.escape(_OPENSSH), re.DOTALL
+)
 
 KINDS = ("assign", "access", "hex", "key", "signed")
 
@@ -77,30 +82,68 @@ def _is_private_key(data: bytes) -> bool:
     return len(parts) >= 6 and set(tags) == {2}
 
 
-def _decoded(run: str) -> list[bytes]:
-    """What a run can stand for in hexadecimal or base64."""
-    body = re.sub(r"\s", "", run).rstrip("=")
-    out = []
-    if len(body) % 2 == 0 and _HEX_DIGITS.fullmatch(body):
-        out.append(bytes.fromhex(body))
-    try:
-        out.append(base64.b64decode(body.translate({45: 43, 95: 47}) + "=" * (-len(body) % 4), validate=True))
-    except binascii.Error:
-        pass
+def _key_size(data: bytes) -> int:
+    """Bytes of the key that ``data`` starts with, by the lengths it states."""
+    if not data.startswith(_OPENSSH):
+        n = data[1] & 0x7F if data[1] >= 0x80 else 0
+        return 2 + n + (int.from_bytes(data[2 : 2 + n]) if n else data[1])
+    at = len(_OPENSSH)
+
+    def number() -> int:
+        return int.from_bytes(data[at : at + 4])
+
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + number()
+    left, at = number() + 1, at + 4  # public keys and the private part
+    while left and at < len(data):
+        left, at = left - 1, at + 4 + number()
+    return min(at, len(data))
+
+
+def _from_base64(run: str) -> bytes:
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run.translate({45: 43, 95: 47}) + "=" * (-len(run) % 4))
+
+
+def _from_hex(run: str) -> bytes:
+    digits = _HEX_DIGITS.match(run)
+    return bytes.fromhex(run[: digits.end() // 2 * 2]) if digits else b""
+
+
+def _encoded_keys(text: str) -> list[Span]:
+    """Private keys in hexadecimal or base64, over one or more lines. Each
+    ends where its own lengths say, whatever words follow it."""
+    out, left = [], 0
+    for m in _ENCODED.finditer(text):
+        for decode, bits in ((_from_hex, 4), (_from_base64, 6)):
+            if m.start() < left or not _KEY_START.match(decode(m[0][:40])):
+                continue
+            data = decode(re.sub(r"\s", "", _LINES.match(text, m.start())[0]))
+            size = _key_size(data)
+            if size > len(data) or not _is_private_key(data[:size]):
+                continue
+            chars = -(-8 * size // bits)
+            for line in _LINE.finditer(text, m.start()):
+                left = min(line.end(), line.start() + chars)
+                chars -= left - line.start()
+                if not chars:
+                    break
+            left = _PADDING.match(text, left).end()
+            out.append(("key", m.start(), left))
     return out
 
 
 def _is_signed_token(header: str, payload: str) -> bool:
     try:
-        fields = [json.loads(_decoded(part)[-1]) for part in (header, payload)]
-    except (ValueError, IndexError, RecursionError):
+        fields = [json.loads(_from_base64(part)) for part in (header, payload)]
+    except (ValueError, RecursionError):
         return False
     return all(isinstance(x, dict) for x in fields) and isinstance(fields[0].get("alg"), str)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of plain patterns by start, then kind, and confirmed secrets
-    that overlap none of them."""
+    that reach beyond them."""
     plain: list[Span] = []
     if "=" in text or ":" in text:
         plain += [("assign", m.start(), m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
@@ -112,11 +155,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         added += [("signed", m.start(), m.end()) for m in _TOKEN.finditer(text) if _is_signed_token(m[1], m[2])]
     if "-----BEGIN" in text:
         added += [("key", m.start(), m.end()) for m in _BLOCK.finditer(text)]
-    if _LONG_RUN.search(text):
-        added += [
-            ("key", m.start(), m.end()) for m in _ENCODED.finditer(text) if any(map(_is_private_key, _decoded(m[0])))
-        ]
-    return plain, free_of(added, plain)
+    return plain, beyond(added + _encoded_keys(text), plain)
 
 
 def scan_secrets(docs: DataFrame, text: str = "text", name: str = "secrets") -> DataFrame:
