@@ -43,23 +43,17 @@ _REWRITE = re.compile(
     r"|(?P<plus>\bplus\s+(?=[0-9]|(?:" + _WORD + r")\b))",
     re.IGNORECASE | re.ASCII,
 )
-_SPELLED_RUN = re.compile(rf"\b(?:{_WORD})[\s-]+(?:{_WORD})\b", re.ASCII)
-_OTHER_SCRIPTS = re.compile("[\u0250-\uffff\U00010000-\U0010ffff]")
-_MARK = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]|\s(?:dot|@)\s", re.ASCII)
-# Plain substrings to look for first: every mark holds one of the signs, every
-# spelled number one of the words.
-_SIGNS = ("dot", "@", "[", "(", "{", "<")
-_HINTS = (*(w for w in _SPELLED if w != "one"), "one one", "one-one")
+# Plain substrings to look for first: whatever is rewritten holds one of them.
+_HINTS = (*_SPELLED, "dot", "plus", "@", "[", "(", "{", "<")
 
 
-def _may_hide(text: str) -> bool:
-    """Whether a text can hold a disguised identifier; quick for most."""
+def _is_disguised(text: str, table: dict) -> bool:
+    """Whether ``normalised`` changes anything in a text."""
+    if not text.isascii():
+        if text.translate(table) != text:
+            return True
     low = text.lower()
-    return (
-        (any(sign in low for sign in _SIGNS) and _MARK.search(low) is not None)
-        or (any(hint in low for hint in _HINTS) and _SPELLED_RUN.search(low) is not None)
-        or (not text.isascii() and _OTHER_SCRIPTS.search(text) is not None)
-    )
+    return any(hint in low for hint in _HINTS) and _REWRITE.search(text) is not None
 
 
 class _ToAscii(dict):
@@ -137,10 +131,10 @@ def normalised(text: str, table: dict | None = None) -> tuple[str, list[int], li
 
 
 def find_identifiers(text: str, table: dict | None = None) -> tuple[list[Span], list[Span]]:
-    """Plain identifiers, and disguised ones that overlap none of them."""
+    """Plain identifiers, and disguised ones that reach beyond them."""
     plain = plain_identifiers(text)
     table = _ToAscii() if table is None else table
-    if not _may_hide(text):
+    if not _is_disguised(text, table):
         return plain, []
     copy, starts, ends = normalised(text, table)
     found = [(kind, starts[a], ends[b - 1]) for kind, a, b in plain_identifiers(copy)]
