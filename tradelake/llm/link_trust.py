@@ -17,6 +17,8 @@ from tradelake.llm.storage import stored
 
 _LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
+_ADDRESS = "[.][0-9]+(:[0-9]*)?$"
+
 
 def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
@@ -46,14 +48,18 @@ def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct links between hosts: src, dst.
 
     pages: host, html. Links in the pages count once per pair of hosts. A
-    host is also linked both ways with the domain it lies under, if that has
-    pages of its own.
+    host is also linked both ways with the domain it lies under, and that with
+    the next one, up to the last that has two labels. So hosts of one site or
+    one owner reach each other through their common domain, whether or not it
+    has pages of its own.
     """
     links = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("dst"))
     links = links.select(F.col("host").alias("src"), _lower(F.col("dst")).alias("dst"))
-    hosts = pages.select("host").distinct()
-    below = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("dst"))
-    below = below.join(hosts.select(F.col("host").alias("dst")), "dst", "left_semi").select("src", "dst")
+    labels = F.split("host", "[.]")
+    domain = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    steps = F.transform(F.sequence(F.lit(1), F.size(labels) - 2), lambda i: F.struct(domain(i).alias("src"), domain(i + 1).alias("dst")))
+    named = pages.select("host").distinct().where((F.size(labels) > 2) & ~F.col("host").rlike(_ADDRESS))
+    below = named.select(F.explode(steps).alias("step")).select("step.*")
     edges = links.union(below).union(below.select(F.col("dst"), F.col("src")))
     return edges.where((F.col("src") != "") & (F.col("dst") != "") & (F.col("src") != F.col("dst"))).distinct()
 
@@ -91,16 +97,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], max_distrust_share: floa
 
     A rule decides where one fits. Otherwise a page is blocked if distrust
     makes up more than ``max_distrust_share`` of what reached its host, and
-    allowed if not, so hosts that nothing reaches stay. A host is a seed as
-    far as rules allow or block its pages. URLs that are null or lack
+    allowed if not, so hosts that nothing reaches stay. A host is a seed of
+    trust by its share of allowed pages, and one of distrust only as far as its
+    blocked pages outnumber those that no rule settles. URLs that are null or lack
     ``://`` have an empty host and path; repeated rows are judged alike.
     """
     host, path = url_parts(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = split.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("_verdict"))
-    share = lambda kind: F.avg(F.coalesce(F.col("_verdict") == kind, F.lit(False)).cast("double"))
-    seeds = ruled.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    share = lambda is_so: F.avg(F.coalesce(is_so, F.lit(False)).cast("double"))
+    blocked, unruled = share(F.col("_verdict") == "block"), share(F.col("_verdict").isNull())
+    seeds = ruled.where("host != ''").groupBy("host").agg(
+        share(F.col("_verdict") == "allow").alias("trust"), F.greatest(blocked - unruled, F.lit(0.0)).alias("distrust")
+    )
     reach = spread_trust(host_edges(split.select("host", "html")), seeds)
     blocked = F.col("distrust") > max_distrust_share * (F.col("trust") + F.col("distrust"))
     by_host = F.when(blocked, "block").otherwise("allow")
