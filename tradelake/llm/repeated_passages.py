@@ -1,30 +1,34 @@
 """Removal of passages that repeat an earlier document.
 
-Works like the compaction of a de Bruijn graph. Every run of ``length`` words
-is an edge. Edges are dealt out by the smallest hash of a short run inside
-them, so neighbouring edges of a text and all their repeats meet in one
-bucket. There, edges that an earlier document holds too are joined into paths
-as long as both texts go on side by side, each path with the coordinates of
-its source; a join by document then merges paths into removed spans.
-
-A bucket compares full 64-bit edge hashes among about a million edges,
-whatever the size of the corpus, so a false match is not to be expected.
+Every window of ``length`` words is hashed. Windows are dealt out by the
+smallest hash of a short run inside them, so neighbouring windows of a text
+and all their repeats meet in one bucket. A window that a smaller doc_id holds
+too is a repeat; repeats that follow each other form one path, and a join by
+document merges paths into removed spans.
+
+Only the smallest doc_id of a window decides, so each block of texts settles
+its own repeats first and sends a window on for that document alone. A bucket
+is read piece by piece and remembers the same, so its memory follows the number
+of different windows and not how often a text is copied. Windows are compared
+by full 64-bit hashes, so a false match is not to be expected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.storage import stored
-from tradelake.llm.words import Words, blocks, run_hashes
+from tradelake.llm.words import Words, blocks, mix, run_hashes
 
 BUCKET_BYTES = 6 << 20
 _SEED_WORDS = 5
 _BLOCK_BYTES = 4 << 20
-_PATHS = "doc_id long, version int, start int, end int, source long, source_start int"
+_PATHS = "doc_id long, version int, start int, end int"
 
 
 def _version(text: Column) -> Column:
@@ -43,8 +47,37 @@ def _smallest_inside(hashes: np.ndarray, length: int) -> np.ndarray:
     return least
 
 
-def _edges(length: int, buckets: int):
-    """Per block and bucket: the edges, and the runs of neighbours they form."""
+def _runs(doc: np.ndarray, version: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Neighbouring windows as rows of doc_id, version and number of windows
+    in one value, and first word."""
+    new = np.ones(len(doc), bool)
+    new[1:] = (np.diff(start) != 1) | (np.diff(doc) != 0) | (np.diff(version) != 0)
+    first = np.flatnonzero(new)
+    sizes = np.diff(np.append(first, len(doc)))
+    return np.stack([doc[first], version[first] << 32 | sizes, start[first]], 1).astype(np.int64)
+
+
+def _windows(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """doc_id, version and first word of each window of ``_runs``."""
+    sizes = runs[:, 1] & 0xFFFFFFFF
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.repeat(runs[:, 0], sizes), np.repeat(runs[:, 1] >> 32, sizes), np.repeat(runs[:, 2], sizes) + within
+
+
+def _is_first(window: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether each window stands in the smallest of the documents that hold it."""
+    order = np.lexsort((doc, window))
+    new = np.ones(len(order), bool)
+    new[1:] = window[order[1:]] != window[order[:-1]]
+    least = np.empty(len(order), np.int64)
+    least[order] = doc[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
+    return doc == least
+
+
+def _deal(length: int, buckets: int):
+    """Per block and bucket: the windows that no smaller doc_id of the block
+    holds, and their runs. The block's repeats go along as runs without
+    windows, to any bucket."""
 
     def deal(batches):
         for batch in batches:
@@ -52,73 +85,69 @@ def _edges(length: int, buckets: int):
             for first, part in blocks(batch.column(2), _BLOCK_BYTES):
                 words = Words(part)
                 hashes = words.hashes()
-                edge = run_hashes(hashes, length)
-                text = words.text_of()[: len(edge)]
-                at = np.flatnonzero(np.arange(len(edge)) + length <= words.firsts[1:][text])
+                window = run_hashes(hashes, length)
+                text = words.text_of()[: len(window)]
+                at = np.flatnonzero(np.arange(len(window)) + length <= words.firsts[1:][text])
                 if not len(at):
                     continue
-                edge, text = edge[at], text[at]
+                window, text = window[at], text[at]
                 bucket = (_smallest_inside(hashes, length)[at] % np.uint64(buckets)).astype(np.int64)
                 start, doc, version = at - words.firsts[text], ids[first + text], versions[first + text]
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-                rows = []
+                own = _is_first(window, doc)
+                repeats = _runs(doc[~own], version[~own], start[~own])
+                anywhere = int(mix(doc[:1].astype(np.uint64))[0] % np.uint64(buckets))
+                rows = [(anywhere, b"", repeats.tobytes())] if len(repeats) else []
+                own = np.flatnonzero(own)
+                own = own[np.argsort(bucket[own], kind="stable")]
+                cuts = np.flatnonzero(np.diff(bucket[own], prepend=-1, append=-1))
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                    own = order[a:b]
-                    # A new run where the text, or the next word, is another one.
-                    new = np.flatnonzero((np.diff(at[own], prepend=-2) != 1) | (np.diff(text[own], prepend=-1) != 0))
-                    sizes = np.diff(np.append(new, len(own)))
-                    runs = np.stack([doc[own[new]], version[own[new]] << 32 | sizes, start[own[new]]], 1)
-                    rows.append((int(bucket[own[0]]), edge[own].tobytes(), runs.astype(np.int64).tobytes()))
+                    k = own[a:b]
+                    rows.append((int(bucket[k[0]]), window[k].tobytes(), _runs(doc[k], version[k], start[k]).tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                    ["bucket", "edges", "runs"],
+                    ["bucket", "windows", "runs"],
                 )
 
     return deal
 
 
 def _repeats(length: int):
-    """Paths of one bucket whose every edge an earlier document holds too."""
-
-    def compact(table: pa.Table) -> pa.Table:
-        edge = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["edges"]])
-        runs = np.concatenate([np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 3) for x in table["runs"]])
-        sizes = runs[:, 1] & 0xFFFFFFFF
-        run = np.repeat(np.arange(len(runs)), sizes)
-        start = np.arange(len(edge)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + runs[run, 2]
-        doc = runs[run, 0]
-        order = np.lexsort((start, doc, edge))
-        new = np.ones(len(order), bool)
-        new[1:] = edge[order[1:]] != edge[order[:-1]]
-        source = np.empty(len(order), np.int64)
-        source[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-        hit = np.flatnonzero(doc[source] < doc)
-        from_doc, from_start = doc[source[hit]], start[source[hit]]
-        begins = np.ones(len(hit), bool)
-        begins[1:] = (
-            (np.diff(hit) != 1) | (np.diff(run[hit]) != 0) | (np.diff(from_doc) != 0) | (np.diff(from_start) != 1)
-        )
-        first = np.flatnonzero(begins)
-        last = np.append(first[1:], len(hit))[: len(first)] - 1
-        return pa.table({
-            "doc_id": doc[hit[first]], "version": (runs[run[hit[first]], 1] >> 32).astype(np.int32),
-            "start": start[hit[first]].astype(np.int32), "end": (start[hit[last]] + length).astype(np.int32),
-            "source": from_doc[first], "source_start": from_start[first].astype(np.int32),
-        })
-
-    return compact
+    """Paths of one bucket whose every window an earlier document holds too."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))]
+        for batch in batches:
+            windows, runs, found = [], [np.zeros((0, 3), np.int64)], [np.zeros((0, 3), np.int64)]
+            for held, own in zip(batch.column("windows"), batch.column("runs"), strict=True):
+                rows = np.frombuffer(own.as_buffer(), np.int64).reshape(-1, 3)
+                if len(held.as_buffer()):
+                    windows.append(np.frombuffer(held.as_buffer(), np.uint64))
+                    runs.append(rows)
+                else:
+                    found.append(rows)
+            if windows:
+                more = [np.concatenate(windows), *_windows(np.concatenate(runs))]
+                known = [np.concatenate(pair) for pair in zip(known, more, strict=True)]
+                first = _is_first(known[0], known[1])
+                found.append(_runs(*(x[~first] for x in known[1:])))
+                known = [x[first] for x in known]
+            paths = np.concatenate(found)
+            size = paths[:, 1] & 0xFFFFFFFF
+            columns = [paths[:, 0], (paths[:, 1] >> 32).astype(np.int32), paths[:, 2].astype(np.int32), (paths[:, 2] + size - 1 + length).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "version", "start", "end"])
+
+    return settle
 
 
 def repeated_paths(docs: DataFrame, length: int = 13) -> DataFrame:
     """Stretches of words that also stand in a document with a smaller
-    doc_id: doc_id, version, start, end (word numbers), source and
-    source_start. Paths of one document can touch and overlap."""
+    doc_id: doc_id, version, start and end (word numbers). Paths of one
+    document can touch and overlap."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, size // BUCKET_BYTES)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", _version(F.col("text")).cast("long").alias("version"), "text")
-    edges = texts.mapInArrow(_edges(length, buckets), "bucket long, edges binary, runs binary")
-    return edges.groupBy("bucket").applyInArrow(_repeats(length), _PATHS)
+    dealt = texts.mapInArrow(_deal(length, buckets), "bucket long, windows binary, runs binary")
+    return dealt.groupBy("bucket").applyInArrow(_repeats(length), _PATHS)
 
 
 def _keep(texts: pa.Array, paths: pa.Array) -> pa.Array:
