@@ -9,20 +9,29 @@ overlapping occurrences merged into removal spans.
 A phrase can only occur inside a stretch of benchmark words at least as long
 as the shortest phrase, so a shard's index holds those stretches and nothing
 else; no occurrence is lost.
+
+A large benchmark is searched in parts of bounded size, one after the other,
+and the hits of all parts are merged for each text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.llm.storage import stored
 from tradelake.llm.words import LETTERS_DIGITS, Words, blocks
 
 SAMPLE_EVERY = 8
+PART_BYTES = 4 << 20
+_BLOCK_BYTES = 4 << 20
+_SPANS = "array<struct<start:int,end:int>>"
 
 
 class FMIndex:
@@ -130,17 +139,17 @@ class Phrases:
         number = {name: k for k, name in enumerate(items)}
         words = Words(texts, LETTERS_DIGITS, lower=True)
         vocabulary, symbols = np.unique(words.hashes(), return_inverse=True)
-        rows, owners = {}, []
-        for k, item in enumerate(ids):
-            own = symbols[words.firsts[k] : words.firsts[k + 1]] + 1
-            for i in range(max(1, len(own) - window + 1) if len(own) else 0):
-                phrase = rows.setdefault(tuple(own[i : i + window].tolist()), len(rows))
-                owners.append((phrase, -1 if item is None else number[str(item)]))
-        grams = np.zeros((len(rows), window), np.int64)
-        for row, k in rows.items():
-            grams[k, window - len(row) :] = row
-        lengths = np.array([len(r) for r in rows], np.int64)
-        return cls(vocabulary, grams, lengths, np.array(sorted(set(owners)), np.int64).reshape(-1, 2), items)
+        sizes = words.counts()
+        windows = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+        item = np.repeat(np.arange(len(sizes)), windows)
+        end = np.arange(len(item)) - np.repeat(np.cumsum(windows) - windows, windows) + words.firsts[item]
+        end += np.minimum(sizes[item], window)
+        at = end[:, None] + np.arange(-window, 0)
+        grams = np.where(at >= words.firsts[item][:, None], symbols[np.maximum(at, 0)] + 1, 0) if len(item) else np.zeros((0, window), np.int64)
+        grams, phrase = np.unique(grams, axis=0, return_inverse=True)
+        numbers = np.array([-1 if i is None else number[str(i)] for i in ids], np.int64)
+        owners = np.unique(np.stack([phrase.reshape(-1), numbers[item]], 1), axis=0)
+        return cls(vocabulary, grams, (grams > 0).sum(1), owners, items)
 
     def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """First word and phrase of every occurrence in a shard."""
@@ -184,58 +193,128 @@ class Phrases:
         return words, np.cumsum(cover)[:-1] > 0, np.unique(pairs[pairs[:, 1] >= 0], axis=0)
 
 
-def read_phrases(benchmark: DataFrame, window: int = 10, max_bytes: int = 64 << 20) -> Phrases:
+@dataclass
+class Benchmark:
+    """A table with item_id and text whose phrases are read in ``parts``."""
+
+    table: DataFrame
+    window: int
+    parts: int
+
+    def __iter__(self) -> Iterator[Phrases]:
+        for part in range(self.parts):
+            own = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.parts)) == part
+            rows = self.table.where(own).toArrow()
+            texts = pa.concat_arrays([pa.array([], pa.string()), *rows["text"].chunks])
+            yield Phrases.of(rows["item_id"].to_pylist(), texts, self.window)
+
+
+def read_phrases(benchmark: DataFrame, window: int = 10, part_bytes: int = PART_BYTES) -> Benchmark:
     """Phrases of a benchmark table with item_id and text.
 
     Null and empty texts give none; several rows with one item_id are one
     item; items without an id count for removal but are not reported. The
-    phrases go to every task, so a table above ``max_bytes`` of text is
-    refused: pass it in parts.
+    phrases of about ``part_bytes`` of text go to every task at once; a larger
+    table takes one pass over the documents for each part.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"{size} bytes of benchmark text; at most {max_bytes} are searched at once")
-    rows = benchmark.select("item_id", "text").toArrow()
-    return Phrases.of(rows["item_id"].to_pylist(), pa.concat_arrays([pa.array([], pa.string()), *rows["text"].chunks]), window)
-
-
-def overlap(docs: DataFrame, phrases: Phrases, text: str = "text", name: str = "overlap") -> DataFrame:
+    table = benchmark.select("item_id", "text").distinct()
+    size = table.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return Benchmark(table, window, max(1, -(-size // part_bytes)))
+
+
+def _spans(words: Words, hit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first and last word of each stretch of hit words."""
+    border = np.zeros(len(words) + 1, bool)
+    border[words.firsts] = True
+    begins = np.flatnonzero(hit & (border[:-1] | ~np.concatenate([[False], hit[:-1]])))
+    ends = np.flatnonzero(hit & (border[1:] | ~np.concatenate([hit[1:], [False]])))
+    return np.searchsorted(words.firsts, begins, "right") - 1, begins, ends
+
+
+def _items_of(phrases: Phrases, pairs: np.ndarray, texts: int) -> pa.Array:
+    offsets = np.searchsorted(pairs[:, 0], np.arange(texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array([phrases.items[i] for i in pairs[:, 1]], pa.string()))
+
+
+def _search(phrases: Phrases):
+    """Hit spans, in words of their text, and items of the texts that have any."""
+
+    def search(batches):
+        for batch in batches:
+            for first, part in blocks(batch.column(1), _BLOCK_BYTES):
+                words, hit, pairs = phrases.shard(part)
+                own, begins, ends = _spans(words, hit)
+                spans = pa.StructArray.from_arrays(
+                    [pa.array(x - words.firsts[own], pa.int32()) for x in (begins, ends + 1)], ["start", "end"]
+                )
+                offsets = np.searchsorted(own, np.arange(len(part) + 1)).astype(np.int32)
+                columns = [batch.column(0).slice(first, len(part)), pa.ListArray.from_arrays(offsets, spans), _items_of(phrases, pairs, len(part))]
+                yield pa.RecordBatch.from_arrays(columns, ["_key", "_spans", "_items"]).take(pa.array(np.unique(own)))
+
+    return search
+
+
+def _with_hits(docs: DataFrame, benchmark: Benchmark, text: str) -> tuple[DataFrame, Phrases | None]:
+    """``docs`` with columns _spans and _items, and the phrases still to be
+    searched: all of them if they are one part, else none."""
+    if benchmark.parts == 1:
+        return docs.withColumns({"_spans": F.lit(None).cast(_SPANS), "_items": F.lit(None).cast("array<string>")}), next(iter(benchmark))
+    # Equal texts have equal hits, so a text's digest stands for its row.
+    key = F.sha2(text, 256).alias("_key")
+    texts = docs.where(F.col(text) != "").select(key, text)
+    kind = f"_key string, _spans {_SPANS}, _items array<string>"
+    parts = [stored(texts.mapInArrow(_search(phrases), kind), "benchmark-hits") for phrases in benchmark]
+    both = [F.flatten(F.collect_set(c)).alias(c) for c in ("_spans", "_items")]
+    hits = reduce(DataFrame.union, parts).groupBy("_key").agg(*both)
+    return docs.withColumn("_key", key).join(hits, "_key", "left").drop("_key"), None
+
+
+def _hit_words(phrases: Phrases | None, texts: pa.Array, spans: pa.Array, items: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
+    """Words of a shard, which of them are hit, and the items of each text."""
+    if phrases:
+        words, hit, pairs = phrases.shard(texts)
+        return words, hit, _items_of(phrases, pairs, len(texts))
+    words = Words(texts, LETTERS_DIGITS, lower=True)
+    hit = np.zeros(len(words), bool)
+    for first, own in zip(words.firsts, spans.to_pylist()):
+        for span in own or ():
+            hit[first + span["start"] : first + span["end"]] = True
+    return words, hit, pa.array([sorted(set(own or ())) for own in items.to_pylist()], pa.list_(pa.string()))
+
+
+def overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text", name: str = "overlap") -> DataFrame:
     """``docs`` with a struct column ``name``: n_words, n_hit (words inside
     an occurrence) and items (ids of the items that occur, in order).
 
     Whole texts are searched, repeated rows alike; null and empty texts have
     no words. All other columns pass through.
     """
+    found, phrases = _with_hits(docs, benchmark, text)
 
-    def find(texts: pa.Array) -> pa.Array:
-        parts = []
-        for _, part in blocks(texts, 4 << 20):
-            words, hit, pairs = phrases.shard(part)
+    def find(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))]
+        for first, part in blocks(texts, _BLOCK_BYTES):
+            words, hit, own = _hit_words(phrases, part, spans.slice(first, len(part)), items.slice(first, len(part)))
             hits = np.diff(np.concatenate([[0], np.cumsum(hit)])[words.firsts])
-            offsets = np.searchsorted(pairs[:, 0], np.arange(len(part) + 1)).astype(np.int32)
-            items = pa.ListArray.from_arrays(offsets, pa.array([phrases.items[i] for i in pairs[:, 1]], pa.string()))
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(words.counts(), pa.int64()), pa.array(hits, pa.int64()), items], ["n_words", "n_hit", "items"]
+                [pa.array(words.counts(), pa.int64()), pa.array(hits, pa.int64()), own], ["n_words", "n_hit", "items"]
             ))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))
+        return pa.concat_arrays(parts)
 
     kind = "struct<n_words:bigint,n_hit:bigint,items:array<string>>"
-    return docs.withColumn(name, F.arrow_udf(find, kind)(F.col(text)))
+    return found.withColumn(name, F.arrow_udf(find, kind)(text, "_spans", "_items")).drop("_spans", "_items")
 
 
-def without_overlap(docs: DataFrame, phrases: Phrases, text: str = "text") -> DataFrame:
+def without_overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text") -> DataFrame:
     """``docs`` with every occurrence of a phrase cut out of ``text``, from
     its first word to its last; all other text stays as it is."""
+    found, phrases = _with_hits(docs, benchmark, text)
 
-    def cut(texts: pa.Array) -> pa.Array:
-        out = []
-        for _, part in blocks(texts, 4 << 20):
-            words, hit, _ = phrases.shard(part)
-            border = np.zeros(len(words) + 1, bool)
-            border[words.firsts] = True
-            begins = np.flatnonzero(hit & (border[:-1] | ~np.concatenate([[False], hit[:-1]])))
-            ends = np.flatnonzero(hit & (border[1:] | ~np.concatenate([hit[1:], [False]])))
-            own = np.searchsorted(words.firsts, begins, "right") - 1
+    def cut(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
+        out = [pa.array([], pa.string())]
+        for first, part in blocks(texts, _BLOCK_BYTES):
+            words, hit, _ = _hit_words(phrases, part, spans.slice(first, len(part)), items.slice(first, len(part)))
+            own, begins, ends = _spans(words, hit)
             rows = part.to_pylist()
             for k in np.unique(own):
                 raw, left, kept = rows[k].encode(), 0, []
@@ -244,6 +323,6 @@ def without_overlap(docs: DataFrame, phrases: Phrases, text: str = "text") -> Da
                     left = words.ends[ends[i]] - words.at[k]
                 rows[k] = b"".join([*kept, raw[left:]]).decode()
             out.append(pa.array(rows, pa.string()))
-        return pa.concat_arrays([pa.array([], pa.string()), *out])
+        return pa.concat_arrays(out)
 
-    return docs.withColumn(text, F.arrow_udf(cut, "string")(F.col(text)))
+    return found.withColumn(text, F.arrow_udf(cut, "string")(text, "_spans", "_items")).drop("_spans", "_items")
