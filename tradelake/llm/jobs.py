@@ -6,13 +6,17 @@ as Parquet, runs over the whole table and returns one row per row of it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm import (
     benchmark_overlap,
+    collocations,
     host_quality,
     link_trust,
+    packing,
     personal_data,
     repeated_passages,
     secret_scan,
@@ -114,3 +118,16 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.train_on(docs, _table(spark, sf_dir, "labels"), usable=~held_out())
     scored = toxicity.with_toxicity(docs, model, score="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def phrase_mining(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 phrases that hold together best."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"))
+
+
+def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096, with a
+    checksum of each piece's ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(_table(spark, sf_dir, "documents"), tokenizer, length=4096, end_id=2)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
