@@ -50,11 +50,12 @@ def test_no_documents_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
-def test_a_wide_stripe_over_many_parts_is_one_stripe(spark):
-    rows = [(1, part, [100 + part], [1]) for part in range(3) for _ in range(5)] + [(2, 0, [5], [9])]
-    stripes = spark.createDataFrame(rows, "prefix long, part int, next array<long>, n array<long>")
-    got = sorted((r["prefix"], r["next"], r["n"]) for r in collocations.merged(stripes, least=5).collect())
-    assert got == [(1, 100, 5), (1, 101, 5), (1, 102, 5), (2, 5, 9)]
+def test_stripes_merge_word_by_word(spark):
+    # Two stripes in each row of bucket 1, and a wide prefix that also fills bucket 2.
+    rows = [(1, [1, 3], [2, 1], [10, 11, 10], [1, 2, 3])] * 5 + [(2, [1], [1], [12], [4])] * 2
+    stripes = spark.createDataFrame(rows, "bucket long, prefix array<long>, many array<long>, next array<long>, n array<long>")
+    got = sorted((r["prefix"], r["next"], r["n"]) for r in collocations.merged(stripes, least=8).collect())
+    assert got == [(1, 11, 10), (1, 12, 8), (3, 10, 15)]
 
 
 def test_the_filter_passes_every_key(spark):

@@ -106,12 +106,13 @@ def _with_langs(docs: DataFrame) -> DataFrame:
     return docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
 
 
-def stripes(docs: DataFrame, size: int, seen: list[np.ndarray], wide: np.ndarray) -> DataFrame:
-    """Each task's stripes for phrases of ``size`` words: prefix, part, next
-    and n, two arrays with the words that follow it and their counts.
+def stripes(docs: DataFrame, size: int, seen: list[np.ndarray], wide: np.ndarray, buckets: int) -> DataFrame:
+    """Each task's stripes for phrases of ``size`` words, those of one bucket
+    in a row: bucket; prefix; many, the number of words that follow each
+    prefix; next and n, these words and their counts, stripe after stripe.
 
     Stripes of the prefixes ``wide``, which a large share of all phrases begin
-    with, are dealt over parts by their next word.
+    with, are dealt over many buckets by their next word.
     """
 
     def build(batches):
@@ -126,17 +127,19 @@ def stripes(docs: DataFrame, size: int, seen: list[np.ndarray], wide: np.ndarray
                 prefix, word = prefix[both], p.keys[end[both]]
                 _, first, n = np.unique(longer(prefix, word), return_index=True, return_counts=True)
                 prefix, word = prefix[first], word[first]
-                part = np.where(np.isin(prefix, wide), word % np.uint64(_WIDE_PARTS), np.uint64(0)).astype(np.int32)
-                order = np.lexsort((part, prefix))
-                prefix, part, word, n = prefix[order], part[order], word[order], n[order]
-                begins = _changes(prefix, part)
-                cuts = pa.array(np.append(begins, len(prefix)).astype(np.int32))
+                part = np.where(np.isin(prefix, wide), word % np.uint64(_WIDE_PARTS), np.uint64(0))
+                bucket = (mix(prefix + part) % np.uint64(buckets)).astype(np.int64)
+                order = np.lexsort((prefix, bucket))
+                bucket, prefix, word, n = bucket[order], prefix[order], word[order], n[order]
+                stripe, row = _changes(bucket, prefix), _changes(bucket)
+                many, rows = np.diff(stripe, append=len(n)), pa.array(np.append(row, len(n)).astype(np.int32))
+                firsts = pa.array(np.append(np.searchsorted(stripe, row), len(stripe)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(prefix[begins].view(np.int64)), pa.array(part[begins]),
-                    pa.ListArray.from_arrays(cuts, pa.array(word.view(np.int64))), pa.ListArray.from_arrays(cuts, pa.array(n)),
-                ], ["prefix", "part", "next", "n"])
+                    pa.array(bucket[row]), pa.ListArray.from_arrays(firsts, pa.array(prefix[stripe].view(np.int64))), pa.ListArray.from_arrays(firsts, pa.array(many)),
+                    pa.ListArray.from_arrays(rows, pa.array(word.view(np.int64))), pa.ListArray.from_arrays(rows, pa.array(n)),
+                ], ["bucket", "prefix", "many", "next", "n"])
 
-    return _with_langs(docs).mapInArrow(build, "prefix long, part int, next array<long>, n array<long>")
+    return _with_langs(docs).mapInArrow(build, "bucket long, prefix array<long>, many array<long>, next array<long>, n array<long>")
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -150,36 +153,34 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 def merged(parts: DataFrame, least: int) -> DataFrame:
     """Stripes added up word by word: prefix, next, phrase (the key of both)
-    and n, where n is at least ``least``. Stripes come sorted, so one merged
-    stripe is held at a time."""
+    and n, where n is at least ``least``. Buckets come sorted, so the merged
+    stripes of one are held at a time."""
 
     def merge(batches):
         def rows(columns, keep):
-            prefix, _, word, n = (c[keep] for c in columns)
+            _, prefix, word, n = (c[keep] for c in columns)
             often = n >= least
             prefix, word, n = prefix[often], word[often], n[often]
             return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (prefix, word, longer(prefix, word), n)], ["prefix", "next", "phrase", "n"])
 
-        held = [np.zeros(0, kind) for kind in (np.uint64, np.int32, np.uint64, np.int64)]
+        held = [np.zeros(0, kind) for kind in (np.int64, np.uint64, np.uint64, np.int64)]
         for batch in batches:
-            sizes = np.asarray(batch.column(2).value_lengths(), np.int64)
-            prefix, part = (np.repeat(np.asarray(batch.column(k)), sizes) for k in (0, 1))
-            new = [prefix.view(np.uint64), part, np.asarray(batch.column(2).flatten()).view(np.uint64), np.asarray(batch.column(3).flatten())]
-            prefix, part, word, n = (np.concatenate(pair) for pair in zip(held, new))
+            prefix, many, word, n = (np.asarray(batch.column(k).flatten()) for k in range(1, 5))
+            bucket = np.repeat(np.asarray(batch.column(0)), np.asarray(batch.column(3).value_lengths()))
+            new = [bucket, np.repeat(prefix, many).view(np.uint64), word.view(np.uint64), n]
+            bucket, prefix, word, n = (np.concatenate(pair) for pair in zip(held, new))
             if not len(n):
                 continue
-            order = np.lexsort((word, part, prefix))
-            last = (prefix[-1], part[-1])
-            prefix, part, word, n = prefix[order], part[order], word[order], n[order]
-            begins = _changes(prefix, part, word)
-            columns = [prefix[begins], part[begins], word[begins], np.add.reduceat(n, begins)]
-            open_ = (columns[0] == last[0]) & (columns[1] == last[1])
+            order = np.lexsort((word, prefix, bucket))
+            last, n = bucket[-1], n[order]
+            begins = _changes(bucket[order], prefix[order], word[order])
+            columns = [c[order][begins] for c in (bucket, prefix, word)] + [np.add.reduceat(n, begins)]
+            open_ = columns[0] == last
             held = [c[open_] for c in columns]
             yield rows(columns, ~open_)
         yield rows(held, slice(None))
 
-    dealt = parts.repartition("prefix", "part").sortWithinPartitions("prefix", "part")
-    return dealt.mapInArrow(merge, "prefix long, next long, phrase long, n long")
+    return parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "prefix long, next long, phrase long, n long")
 
 
 def frequent_phrases(docs: DataFrame, least: int, most_words: int) -> tuple[DataFrame, DataFrame]:
@@ -198,12 +199,13 @@ def frequent_phrases(docs: DataFrame, least: int, most_words: int) -> tuple[Data
         "phrase", F.lit(0).cast("long").alias("tail"), "n", none.alias("lefts"), none.alias("rights"),
     )
     all_words = totals.agg(F.sum("total")).first()[0] or 0
+    buckets = max(256, all_words >> 21)  # each holds some million words' stripes at most
     seen, found = [], []
     for size in range(2, most_words + 1):
         seen.append(key_filter(level))
         # At most a thousand phrases can make up a thousandth of all words each.
         wide = np.array([r[0] for r in level.where(F.col("n") * 1000 >= all_words).select("phrase").collect()], np.int64).view(np.uint64)
-        grown = merged(stripes(docs, size, seen, wide), least)
+        grown = merged(stripes(docs, size, seen, wide, buckets), least)
         before = level.select(F.col("phrase").alias("prefix"), F.col("tail").alias("_tail"), "lang", F.col("text").alias("_text"), F.col("n").alias("_left"), F.col("lefts").alias("_lefts"))
         after = level.select(F.col("prefix").alias("_tail"), "next", F.col("phrase").alias("tail"), "last", F.col("n").alias("_right"), F.col("rights").alias("_rights"))
         level = grown.join(before, "prefix").join(after, ["_tail", "next"]).select(
