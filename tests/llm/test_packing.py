@@ -10,18 +10,17 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tradelake.llm import packing
-from tradelake.llm.words import Words
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 WHOLE = Tokenizer.from_file(FILE)
 BY_WORD = packing.WordIds(WHOLE.to_str())
-PARTS = ["don't", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "été", "é", "́", "ÉTÉ", "Σας", "İ", "ſ", "ß", " ", " ", "12", "a.b", "…", "😀", "the", ".", ",", "!?", " ", "\n", "\x1c", "K", "÷"]
+PARTS = ["don't", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "été", "é", "́", "ÉTÉ", "Σας", "İ", "ſ", "ß", " ", " ", "12", "a.b", "…", "😀", "the", ".", ",", "!?", " ", "\n", "\x1c", "K", "÷", "×", "À.", "Þ,", "÷.", "ÿ!", "É"]
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(PARTS) | st.text(max_size=5), max_size=12).map("".join))
 def test_ids_of_words_are_those_of_the_text(text):
-    ids, count = BY_WORD.of(Words(pa.array([text])))
+    ids, count = BY_WORD.of(packing.Parts(pa.array([text])))
     assert ids.tolist() == WHOLE.encode(text, add_special_tokens=False).ids and count.sum() == len(ids)
 
 

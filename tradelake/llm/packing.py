@@ -19,14 +19,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.storage import stored
-from tradelake.llm.words import Words, blocks
+from tradelake.llm.words import LOWER, Words, blocks
 
-#: Lower-case Latin letters, each a letter in its shortest form, and the
-#: punctuation that may end such a word without joining it.
-_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]*)")
+#: A run of lower-case Latin letters, each in its shortest form, or of
+#: punctuation that no tokenizer joins to letters.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+|[.,;:!?]+")
+_MARKS = np.zeros(256, bool)
+_MARKS[list(b".,;:!?")] = True
 _KEPT_WORDS = 1 << 19
 
 
+class Parts(Words):
+    """Words of a block, Latin letters in lower case, with closing punctuation
+    behind such a letter as a part of its own."""
+
+    def __init__(self, texts: pa.Array):
+        super().__init__(texts)
+        if b"<|" not in self.data.tobytes():  # special tokens are told by their case
+            self.data = LOWER[self.data]
+            accented = np.append(False, self.data[:-1] == 0xC3) if len(self.data) else np.zeros(0, bool)
+            self.data[accented & (self.data < 0x9F) & (self.data != 0x97)] += 0x20  # À to Þ without ×
+        if not len(self):
+            return
+        letter = np.maximum.accumulate(np.where(_MARKS[self.data], -1, np.arange(len(self.data))))[self.ends - 1]
+        last, before = self.data[letter], self.data[letter - 1]
+        latin = ((last >= 97) & (last <= 122)) | ((before == 0xC3) & (last >= 0x9F) & (last != 0xB7))  # a to z, ß to ÿ without ÷
+        cut = (letter >= self.starts) & (letter < self.ends - 1) & latin
+        middle = letter[cut] + 1
+        self.starts, self.ends = np.sort(np.append(self.starts, middle)), np.sort(np.append(self.ends, middle))
+        self.firsts = np.searchsorted(self.starts, self.at)
+
+
 class WordIds:
     """Token ids of texts, each different word encoded once.
 
@@ -46,34 +69,26 @@ class WordIds:
 
     def forget(self) -> None:
         self.slots: dict[int, int] = {}
-        self.parts: dict[str, list[int]] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def part(self, text: str) -> list[int]:
-        """Ids of one run of letters or of punctuation."""
-        found = self.parts.get(text)
-        if found is None:
-            found = self.parts[text] = [t.id for t in self.tokenize(text.translate(self.letters))]
-        return found
-
     def word(self, text: str) -> list[int]:
-        plain = _PLAIN.fullmatch(text) or ("|" not in text and _PLAIN.fullmatch(text.lower()))
-        if not plain:
-            return self.whole.encode(text, add_special_tokens=False).ids
-        return self.part(plain[1]) + self.part(plain[2]) if plain[2] else self.part(plain[1])
+        if _PLAIN.fullmatch(text):
+            return [t.id for t in self.tokenize(text if text.isascii() else text.translate(self.letters))]
+        return self.whole.encode(text, add_special_tokens=False).ids
 
-    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, words: Parts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's words, and how many each word has."""
         if len(self.slots) > _KEPT_WORDS:
             self.forget()
         different, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         slots = np.array([self.slots.get(h, -1) for h in different.tolist()], np.int64)
-        data = words.data.tobytes()
-        for i in np.flatnonzero(slots < 0):
-            at = first[i]
-            self.ids.extend(self.word(data[words.starts[at] : words.ends[at]].decode()))
-            slots[i] = self.slots[int(different[i])] = len(self.ends) - 1
+        new, data = np.flatnonzero(slots < 0), words.data.tobytes()
+        at = first[new]
+        for h, start, end in zip(different[new].tolist(), words.starts[at].tolist(), words.ends[at].tolist()):
+            self.slots[h] = len(self.ends) - 1
+            self.ids.extend(self.word(data[start:end].decode()))
             self.ends.append(len(self.ids))
+        slots[new] = len(self.ends) - 1 - len(new) + np.arange(len(new))
         ids, ends = np.array(self.ids, np.uint32), np.array(self.ends, np.int64)
         begin, count = ends[slots][which], (ends[slots + 1] - ends[slots])[which]
         return ids[np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)], count
@@ -88,7 +103,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         words_of, before = WordIds(tokenizer), 0
         for batch in batches:
             for i, texts in blocks(batch.column(1)):
-                words = Words(texts)
+                words = Parts(texts)
                 ids, count = words_of.of(words)
                 total = np.concatenate([[0], np.cumsum(count)])[words.firsts] + np.arange(len(texts) + 1)
                 row = np.full(total[-1], end_id, "<u4")
