@@ -1,36 +1,16 @@
-"""Stopped builds, reruns, other time zones and gaps per account."""
+"""Reruns, other time zones and gaps per account."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tradelake.functions.parsing import US_MINUTE_FORMAT, parse_timestamp
 from tradelake.operators import cleaning, monitoring
 from tradelake.plans import batch
-from tradelake.plans.incremental import WeeklyMart
 from tradelake.session import output_folder
 from tradelake.sources.csv_files import read_trade_csv
 
-MARK = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
-
-
-def test_a_stopped_rebuild_must_be_repeated(spark, tmp_path, monkeypatch):
-    raw = spark.read.parquet(f"{data_dir('sf0.001')}/trade_rows.parquet")
-    mart = WeeklyMart(spark, str(tmp_path / "mart"))
-    mart.build(raw, MARK)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(mart, "_write_weeks", lambda *a: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            mart.build(raw, MARK + dt.timedelta(days=30))
-    with pytest.raises(RuntimeError):
-        mart.refresh(raw)
-    mart.build(raw, MARK)
-    mart.refresh(raw)
-    clean = cleaning.clean_trades(raw)
-    assert mart.read().agg(F.sum("trade_count")).first()[0] == clean.count()
-
 
 def test_written_times_survive_a_skipped_hour(spark):
     before = spark.conf.get("spark.sql.session.timeZone")

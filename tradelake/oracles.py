@@ -7,7 +7,7 @@ result as the job of the same name, independently of Spark.
 
 from __future__ import annotations
 
-from tradelake.operators import aggregates, cleaning, monitoring, profiling, reports, validation
+from tradelake.operators import aggregates, cleaning, monitoring, positions, prices, profiling, reports, tiers, validation
 
 STATEMENTS = {
     "clean_trades": cleaning.CLEAN_TRADES_SQL,
@@ -71,5 +71,8 @@ STATEMENTS = {
     "resent_trades": monitoring.RESENT_TRADES_SQL,
     "metric_spikes": monitoring.METRIC_SPIKES_SQL,
     "missing_coverage_tier_week": monitoring.MISSING_COVERAGE_TIER_WEEK_SQL,
+    "client_tier_history": tiers.CLIENT_TIER_HISTORY_SQL,
+    "price_outliers": prices.PRICE_OUTLIERS_SQL,
+    "weekly_marked_pnl": positions.WEEKLY_MARKED_PNL_SQL,
     "missing_coverage_symbol_week": monitoring.MISSING_COVERAGE_SYMBOL_WEEK_SQL,
 }

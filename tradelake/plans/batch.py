@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.parsing import US_MINUTE_FORMAT
-from tradelake.operators import aggregates, cleaning, monitoring, profiling, reports, validation
+from tradelake.operators import aggregates, cleaning, monitoring, positions, prices, profiling, reports, tiers, validation
 from tradelake.plans import storage
 from tradelake.plans.etl_job import run_etl_from_path
 from tradelake.plans.incremental import WeeklyMart, refresh_rounds
@@ -354,6 +354,23 @@ def landing_day_quality(spark, folder):
     return monitoring.landing_day_quality(trades(spark, folder), AS_OF)
 
 
+def price_outliers(spark, folder):
+    """Trades priced more than a tenth away from their symbol's week."""
+    return prices.price_outliers(clean(spark, folder))
+
+
+# -- accounts over time ----------------------------------------------------
+
+def client_tier_history(spark, folder):
+    """The periods in which each account held one tier."""
+    return tiers.client_tier_history(clean(spark, folder), AS_OF)
+
+
+def weekly_marked_pnl(spark, folder):
+    """Profit and loss of each account and week, open holdings included."""
+    return positions.weekly_marked_pnl(clean(spark, folder), AS_OF)
+
+
 # -- storage jobs ----------------------------------------------------------
 
 def table_overwrite(spark, folder):
@@ -401,5 +418,7 @@ def incremental_refresh(spark, folder):
 
 
 def incremental_refresh_rounds(spark, folder):
+    """One refresh per month of the landing history; a stopped run continues
+    after its last finished month."""
     raw = read_table(spark, folder, "trade_rows")
-    return refresh_rounds(raw, job_folder(spark, "incremental_refresh_rounds"), FIRST_MONTHLY_MARK)
+    return refresh_rounds(raw, output_folder(spark, "incremental_refresh_rounds", folder), FIRST_MONTHLY_MARK)

@@ -2,22 +2,20 @@
 
 A mart folder holds three things:
 
-* ``clean``: the clean rows it was built from, partitioned by week and by
-  the refresh that landed them (``landed_after``: the mark the refresh
-  started from, or ``initial``);
-* ``data``: the weekly aggregate, partitioned by week;
-* ``_mark``: the high-water mark on ``ingested_at``.
-
-A refresh reads only raw rows landed after the mark, cleans them and adds
-them to the clean layer, then recomputes exactly the weeks they touch from
-those weeks' clean partitions (partition pruning, never a full re-read) and
-replaces only those week partitions of the mart (dynamic partition
-overwrite). Means cannot be merged, so a touched week is recomputed whole.
-
-Every write is keyed so that repeating it replaces rather than adds: new
-clean rows go to partitions named after the mark the refresh started from,
-and the mark is written last. A refresh that stops half way is simply run
-again; a refresh with nothing new changes nothing.
+* ``clean/<batch>``: clean rows by week, with the landing file of each;
+* ``data/<batch>``: weekly aggregates by week;
+* ``_versions``: one small file for each finished change, which names the
+  high-water mark on ``ingested_at`` and, for every week, the batches that hold
+  its clean rows and its aggregate.
+
+A change writes new batches only and takes effect when its version file
+appears under its final name. A change that stops half way therefore leaves the
+mart as it was, whatever is run next; the next change writes its batches in
+their place. Earlier versions stay readable.
+
+A refresh reads only raw rows landed after the mark, cleans them and recomputes
+exactly the weeks they touch from those weeks' clean rows. Means cannot be
+merged, so a touched week is recomputed whole.
 """
 
 from __future__ import annotations
@@ -34,8 +32,11 @@ from tradelake.operators.cleaning import clean_trades
 from tradelake.plans.storage import cluster_by_week
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-INITIAL_BATCH = "initial"
 MART_COLUMNS = (*WEEK_KEYS, "total_volume", "trade_count", "avg_price", "total_pnl")
+_MART_SCHEMA = (
+    "week_start_date date, client_type string, user_id bigint, symbol string, total_volume double, "
+    "trade_count bigint, avg_price double, total_pnl double"
+)
 
 
 def _instant(mark) -> "F.Column":
@@ -58,90 +59,116 @@ def landed_between(raw: DataFrame, after=None, upto=None, column: str = "ingeste
     return raw.where(cond)
 
 
-def _batch_key(mark: dt.datetime) -> str:
-    return "after-" + _as_utc(mark).strftime("%Y%m%dT%H%M%S%f")
-
-
 class WeeklyMart:
     """A weekly mart at ``path`` (see the module notes for its layout).
 
-    ``raw`` is the landed table (it needs ``ingested_at``); cleaning uses
-    the clean layer's defaults (drop mode, Tuesday weeks).
+    ``raw`` is the landed table (it needs ``ingested_at``, and ``src_file``
+    where files are to be reloaded); cleaning uses the clean layer's defaults
+    (drop mode, Tuesday weeks). One change may run at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
-        self.clean_path = f"{self.path}/clean"
-        self.mark_path = f"{self.path}/_mark"
 
-    # -- state -------------------------------------------------------------
-    def _fs(self):
+    # -- versions ----------------------------------------------------------
+    def _fs(self, path: str):
         sc = self.spark.sparkContext
-        jvm = sc._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.mark_path}/mark.json")
-        return jvm, path, path.getFileSystem(sc._jsc.hadoopConfiguration())
-
-    def mark(self) -> dt.datetime | None:
-        """The stored high-water mark, or None before the first build and during one."""
-        jvm, path, fs = self._fs()
-        if not fs.exists(path):
+        path = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return sc._jvm, path, path.getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        _, path, fs = self._fs(f"{self.path}/{folder}")
+        return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+    def versions(self) -> list[int]:
+        """Numbers of the finished changes, oldest first."""
+        return sorted(int(n.removesuffix(".json")) for n in self._names("_versions") if n[0] not in "._")
+
+    def version(self, number: int | None = None) -> dict | None:
+        """What a finished change left (the last one by default): mark, upto,
+        touched (how many weeks it wrote) and weeks; None before the first."""
+        known = self.versions()
+        if not known:
             return None
+        jvm, path, fs = self._fs(f"{self.path}/_versions/{number or known[-1]:06d}.json")
         stream = fs.open(path)
         try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = reader.readLine()
+            return json.loads(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine())
         finally:
             stream.close()
-        value = json.loads(text or "{}").get("mark")
-        return dt.datetime.fromisoformat(value) if value else None
-
-    def _write_mark(self, mark: dt.datetime | None) -> None:
-        """Store the mark: a small file written next to its final name and
-        renamed over the previous one in one step."""
-        jvm, path, fs = self._fs()
-        payload = json.dumps({"mark": mark and _as_utc(mark).isoformat()})
-        staging = jvm.org.apache.hadoop.fs.Path(f"{self.mark_path}/.mark.json.{uuid.uuid4().hex}")
+
+    def _commit(self, number: int, version: dict) -> None:
+        """Write the version file next to its final name, then rename it."""
+        jvm, path, fs = self._fs(f"{self.path}/_versions/{number:06d}.json")
+        staging = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_versions/.{uuid.uuid4().hex}")
         out = fs.create(staging, True)
         try:
-            out.write(bytearray(payload.encode("utf-8")))
+            out.write(bytearray(json.dumps(version).encode("utf-8")))
         finally:
             out.close()
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), conf)
-        opts = self.spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        fc.rename(staging, path, opts)
-
-    def read(self) -> DataFrame:
-        """The mart as stored."""
-        df = self.spark.read.parquet(self.data_path)
-        return df.withColumn("week_start_date", F.col("week_start_date").cast("date")).select(*MART_COLUMNS)
-
-    def clean_layer(self) -> DataFrame:
-        """The stored clean rows, with their ``landed_after`` batch key."""
-        df = self.spark.read.option("basePath", self.clean_path).parquet(self.clean_path)
+        if not fs.rename(staging, path):
+            raise RuntimeError(f"version {number} of {self.path} exists already; another change is running")
+
+    def mark(self) -> dt.datetime | None:
+        """The stored high-water mark, or None before the first build."""
+        version = self.version()
+        return version and dt.datetime.fromisoformat(version["mark"])
+
+    # -- reads -------------------------------------------------------------
+    def _read(self, layer: str, parts: list[tuple[str, str]]) -> DataFrame:
+        """The given (batch, week) parts of a layer, and no other file."""
+        paths = [f"{self.path}/{layer}/{batch}/week_start_date={week}" for batch, week in sorted(parts)]
+        frames = [
+            self.spark.read.option("basePath", f"{self.path}/{layer}/{batch}").parquet(*[p for p in paths if f"/{layer}/{batch}/" in p])
+            for batch in sorted({batch for batch, _ in parts})
+        ]
+        df = frames[0]
+        for more in frames[1:]:
+            df = df.unionByName(more)
         return df.withColumn("week_start_date", F.col("week_start_date").cast("date"))
 
+    def read(self, number: int | None = None) -> DataFrame:
+        """The mart as the last change left it, or an earlier one."""
+        version = self.version(number)
+        parts = [(w["data"], week) for week, w in version["weeks"].items()] if version else []
+        return self._read("data", parts).select(*MART_COLUMNS) if parts else self.spark.createDataFrame([], _MART_SCHEMA)
+
+    def _clean_rows(self, weeks: dict, only: list[str] | None = None) -> DataFrame | None:
+        parts = [(batch, week) for week, w in weeks.items() if only is None or week in only for batch in w["clean"]]
+        return self._read("clean", parts) if parts else None
+
+    def clean_layer(self) -> DataFrame | None:
+        """All clean rows that the mart was computed from; None if there are none."""
+        return self._clean_rows((self.version() or {"weeks": {}})["weeks"])
+
     # -- writes ------------------------------------------------------------
-    def _write_clean(self, clean: DataFrame, batch: str, mode: str) -> None:
-        (
-            cluster_by_week(clean.withColumn("landed_after", F.lit(batch)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", mode)
-            .partitionBy("week_start_date", "landed_after")
-            .parquet(self.clean_path)
-        )
-
-    def _write_weeks(self, agg: DataFrame, mode: str) -> None:
-        (
-            cluster_by_week(agg)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", mode)
-            .partitionBy("week_start_date")
-            .parquet(self.data_path)
-        )
+    def _write(self, df: DataFrame, layer: str, batch: str) -> list[str]:
+        """Store a batch, in place of what a stopped change left under its
+        name, and return its weeks."""
+        writer = cluster_by_week(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("week_start_date").parquet(f"{self.path}/{layer}/{batch}")
+        return [n.partition("=")[2] for n in self._names(f"{layer}/{batch}") if n.startswith("week_start_date=")]
+
+    def _finish(self, number: int, weeks: dict, touched: set[str], mark: dt.datetime, upto=None) -> int:
+        """Recompute the ``touched`` weeks from the clean rows that ``weeks``
+        names, then make the new version the current one."""
+        batch = f"{number:06d}"
+        rows = self._clean_rows(weeks, sorted(touched))
+        if rows is not None:
+            self._write(weekly_trades(rows), "data", batch)
+        weeks = {week: w | {"data": batch} if week in touched else w for week, w in weeks.items() if w["clean"]}
+        self._commit(number, {
+            "mark": _as_utc(mark).isoformat(), "upto": upto and _as_utc(upto).isoformat(), "touched": len(touched), "weeks": weeks,
+        })
+        return len(touched)
+
+    def _next(self) -> int:
+        return (self.versions() or [0])[-1] + 1
+
+    @staticmethod
+    def _cleaned(raw: DataFrame) -> DataFrame:
+        return clean_trades(raw, keep=("row_id", "src_file"))
 
     @staticmethod
     def _max_landed(raw: DataFrame) -> dt.datetime | None:
@@ -150,19 +177,15 @@ class WeeklyMart:
             return None
         return _EPOCH + dt.timedelta(microseconds=v)
 
-    def build(self, raw: DataFrame, upto) -> int:
-        """Build the clean layer and the mart from rows landed up to
-        ``upto``, replacing any earlier content; store ``upto`` as the mark.
-        Returns the number of weeks in the mart. While it runs there is no
-        mark, so after a stop a refresh refuses to start until the build is
-        repeated."""
-        self._write_mark(None)
-        self._write_clean(clean_trades(landed_between(raw, None, upto)), INITIAL_BATCH, "static")
-        clean = self.clean_layer()
-        self._write_weeks(weekly_trades(clean.drop("landed_after")), "static")
-        weeks = self.read().select("week_start_date").distinct().count()
-        self._write_mark(_as_utc(upto))
-        return weeks
+    def build(self, raw: DataFrame, upto=None) -> int:
+        """Build the mart from rows landed up to ``upto`` (by default, all), in
+        place of any earlier content; ``upto`` becomes the mark. Returns how
+        many weeks it has."""
+        upto = upto or self._max_landed(raw) or _EPOCH
+        number = self._next()
+        batch = f"{number:06d}"
+        weeks = {w: {"clean": [batch]} for w in self._write(self._cleaned(landed_between(raw, None, upto)), "clean", batch)}
+        return self._finish(number, weeks, set(weeks), upto, upto)
 
     def refresh(self, raw: DataFrame, upto=None) -> int:
         """Apply rows landed after the stored mark (and up to ``upto`` when
@@ -175,20 +198,59 @@ class WeeklyMart:
         new_mark = self._max_landed(new_rows)
         if new_mark is None:
             return 0
-        batch = _batch_key(mark)
-        self._write_clean(clean_trades(new_rows), batch, "dynamic")
-        layer = self.clean_layer()
-        # The weeks this batch touched: one row per calendar week, so the
-        # list is small and becomes a literal partition filter below.
-        touched = [
-            r[0] for r in layer.where(F.col("landed_after") == F.lit(batch))
-            .select("week_start_date").distinct().collect()
-        ]
-        if touched:
-            scope = layer.where(F.col("week_start_date").isin(touched)).drop("landed_after")
-            self._write_weeks(weekly_trades(scope), "dynamic")
-        self._write_mark(new_mark)
-        return len(touched)
+        number, weeks = self._next(), self.version()["weeks"]
+        batch = f"{number:06d}"
+        touched = self._write(self._cleaned(new_rows), "clean", batch)
+        for week in touched:
+            weeks[week] = {"clean": [*weeks.get(week, {"clean": []})["clean"], batch]}
+        return self._finish(number, weeks, set(touched), new_mark, upto)
+
+    def keep(self, upto) -> None:
+        """A version equal to the last, for a round in which nothing landed."""
+        version = self.version()
+        self._commit(self._next(), version | {"upto": _as_utc(upto).isoformat(), "touched": 0})
+
+    def reload_files(self, delivery: DataFrame) -> DataFrame:
+        """Put landing files that were delivered again in place of their
+        earlier rows, and return every mart group whose number of trades
+        changed: its keys, old_trade_count, new_trade_count, old_volume and
+        new_volume (0 where the group is absent).
+
+        ``delivery`` holds the files whole. Weeks that lose or gain a row are
+        recomputed; those left without rows go. The mark stays, as other files
+        may have landed meanwhile. The same delivery again changes nothing.
+        """
+        version = self.version()
+        if version is None:
+            raise RuntimeError("the mart has no rows yet; build it first")
+        number, before, weeks = self._next(), self.versions()[-1], version["weeks"]
+        batch, files = f"{number:06d}", delivery.select("src_file").distinct()
+        new = self._write(self._cleaned(delivery), "clean", batch)
+        stored = self._clean_rows(weeks)
+        held = stored.join(files, "src_file", "left_semi").select("week_start_date").distinct() if stored is not None else None
+        old = [str(r[0]) for r in held.collect()] if held is not None else []  # one row for each calendar week
+        left = self._write(self._clean_rows(weeks, old).join(files, "src_file", "left_anti"), "clean", f"{batch}-left") if old else []
+        for week in {*old, *new}:
+            clean = [f"{batch}-left"] * (week in left) if week in old else weeks.get(week, {"clean": []})["clean"]
+            weeks[week] = {"clean": clean + [batch] * (week in new)}
+        self._finish(number, weeks, {*old, *new}, dt.datetime.fromisoformat(version["mark"]))
+        return self.changed_groups(before, number)
+
+    def changed_groups(self, before: int, after: int) -> DataFrame:
+        """Mart groups whose number of trades differs between two versions.
+        Only weeks written in between are read."""
+        old, new = self.version(before)["weeks"], self.version(after)["weeks"]
+        sides = []
+        for weeks, other, mine, theirs in ((old, new, "old", "new"), (new, old, "new", "old")):
+            parts = [(w["data"], week) for week, w in weeks.items() if other.get(week, {}).get("data") != w["data"]]
+            side = self._read("data", parts) if parts else self.spark.createDataFrame([], _MART_SCHEMA)
+            sides.append(side.select(
+                *WEEK_KEYS, F.col("trade_count").alias(f"{mine}_trade_count"), F.lit(0).cast("long").alias(f"{theirs}_trade_count"),
+                F.col("total_volume").alias(f"{mine}_volume"), F.lit(0.0).alias(f"{theirs}_volume"),
+            ))
+        figures = ("old_trade_count", "new_trade_count", "old_volume", "new_volume")
+        both = sides[0].unionByName(sides[1]).groupBy(*WEEK_KEYS).agg(*[F.sum(c).alias(c) for c in figures])
+        return both.where("old_trade_count != new_trade_count")
 
 
 def _as_utc(mark) -> dt.datetime:
@@ -217,14 +279,27 @@ def monthly_marks(raw: DataFrame, first: dt.datetime) -> list[dt.datetime]:
 def refresh_rounds(raw: DataFrame, path: str, first_mark: dt.datetime) -> DataFrame:
     """Build the mart at the first monthly mark, then refresh it once per
     later mark. Returns per mark: weeks touched in that round and the mart's
-    row count after it."""
+    row count after it.
+
+    A run that stopped is continued after its last finished round; a run that
+    was finished starts again.
+    """
     spark = raw.sparkSession
     mart = WeeklyMart(spark, path)
-    results = []
-    for i, mark in enumerate(monthly_marks(raw, first_mark)):
+    marks = monthly_marks(raw, first_mark)
+    rounds = {}
+    for number in mart.versions() if marks else []:
+        upto = mart.version(number)["upto"]
+        rounds = ({} if upto == marks[0].isoformat() else rounds) | {upto: number}
+    if not marks or marks[-1].isoformat() in rounds or marks[0].isoformat() not in rounds:
+        rounds = {}
+    for i, mark in enumerate(marks):
+        if mark.isoformat() in rounds:
+            continue
         if i == 0:
-            touched = mart.build(raw, mark)
-        else:
-            touched = mart.refresh(raw, upto=mark)
-        results.append((mark, touched, mart.read().count()))
+            mart.build(raw, mark)
+        elif not mart.refresh(raw, upto=mark):
+            mart.keep(mark)
+        rounds[mark.isoformat()] = mart.versions()[-1]
+    results = [(mark, mart.version(n)["touched"], mart.read(n).count()) for mark in marks for n in [rounds[mark.isoformat()]]]
     return spark.createDataFrame(results, "mark timestamp, touched_weeks bigint, mart_rows bigint")
