@@ -52,8 +52,8 @@ def test_a_large_csv_file_is_split(spark, tmp_path):
 
 def test_gaps_lie_between_the_weeks_an_account_traded_in(spark):
     week = lambda n: dt.date(2024, 1, 2) + dt.timedelta(days=7 * n)
-    seen = {1: [0, 1, 4], 2: [2, 5], 3: [5], None: [0]}
+    seen = {1: [0, 1, 4], 2: [2, 5], 3: [5], None: [0, 7]}
     rows = [(u, dt.datetime.combine(week(n), dt.time()), week(n)) for u, ns in seen.items() for n in ns for _ in range(2)]
     clean = spark.createDataFrame(rows, "user_id long, timestamp timestamp_ntz, week_start_date date")
     got = {tuple(r) for r in monitoring.client_gaps(clean, "2025-06-30 00:00:00").collect()}
-    assert got == {(1, week(2), week(3), 2), (1, week(5), week(5), 1), (2, week(3), week(4), 2)}
+    assert got == {(1, week(2), week(3), 2), (1, week(5), week(7), 3), (2, week(3), week(4), 2)} | {(u, week(n), week(7), 8 - n) for u, n in ((2, 6), (3, 6))}

@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -45,6 +46,19 @@ def test_store_table_replaces(spark, tmp_path):
     assert spark.table("weekly_trades").count() == agg.count()
 
 
+def test_a_failed_write_leaves_the_named_table(spark, tmp_path):
+    path, name = str(tmp_path / "numbers"), "stored_numbers"
+    for n in (3, 5, 2):
+        storage.store_table(spark.range(n), path, name)
+        assert spark.newSession().table(name).count() == n
+    with pytest.raises(Exception, match="broken"):
+        storage.store_table(spark.range(9).select(F.raise_error(F.lit("broken")).cast("long").alias("id")), path, name)
+    assert spark.newSession().table(name).count() == 2
+    other = storage.store_table(spark.range(4).selectExpr("id", "'x' as label"), path, name)
+    assert other.columns == ["id", "label"] and other.count() == 4
+    assert sorted(os.listdir(path)) == ["first", "second"]
+
+
 def test_csv_report_is_one_file_in_rank_order(spark, tmp_path):
     top = batch.top_clients(spark, data_dir("sf0.01"))
     path = str(tmp_path / "reports" / "top_clients.csv")

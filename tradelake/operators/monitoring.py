@@ -265,12 +265,13 @@ def client_gaps(clean: DataFrame, as_of=None) -> DataFrame:
     """Ranges of weeks without a clean trade of an account that has traded
     before: user_id, first_missing_week, last_missing_week, missing_weeks.
 
-    An account is expected from its first week to the last week of the data.
+    An account is expected from its first week to the last week of the data,
+    whoever traded then.
     Each account keeps one row per week it traded in, however many trades
     it has; a range is the space between two of them, or up to the end.
     """
-    until = clean.where((F.col("timestamp") <= as_of_literal(as_of)) & F.col("user_id").isNotNull())
-    seen, _, last = _seen_and_span(until, ["user_id"])
+    seen, _, last = _seen_and_span(clean.where(F.col("timestamp") <= as_of_literal(as_of)), ["user_id"])
+    seen = seen.where("user_id is not null")
     following = F.lead("week_start_date").over(Window.partitionBy("user_id").orderBy("week_start_date"))
     gaps = seen.select(
         "user_id",

@@ -98,7 +98,10 @@ def select_quantiles(ranged: DataFrame, key: str, value: str, qs: Sequence[float
     result = {k: [None] * len(qs) for k in totals}
     if not wanted:
         return result
-    offset_df = spark.createDataFrame(offsets, f"_pid int, {key} string, _offset long")
+    # Only partitions that hold a wanted rank are numbered.
+    rows = {(pid, k): n for pid, k, n in stats}
+    held = [(pid, k, start) for pid, k, start in offsets if any(start <= r < start + rows[pid, k] for r in wanted[k])]
+    offset_df = spark.createDataFrame(held, f"_pid int, {key} string, _offset long")
     w = Window.partitionBy("_pid", key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         ranged.join(F.broadcast(offset_df), ["_pid", key])

@@ -174,6 +174,7 @@ def top_clients(spark, folder):
     """The three bronze users with the largest traded volume and their net
     cashflow; also written as a CSV report that replaces the last run's."""
     top = reports.top_clients_from_clean(clean(spark, folder), tier="bronze", k=3)
+    top = spark.createDataFrame(top.collect(), top.schema).coalesce(1)  # three rows, computed once
     storage.write_report(top, f"{output_folder(spark, 'top_clients', folder)}/top_clients.csv")
     return top
 

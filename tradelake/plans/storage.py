@@ -16,12 +16,29 @@ TOP_CLIENTS_SCHEMA = "user_id bigint, total_volume double, total_pnl double"
 
 def store_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """Replace the table at ``path`` (creating the location if absent) with
-    ``df`` and return it as read back; ``name`` registers it as a view."""
-    df.write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    if name:
-        stored.createOrReplaceTempView(name)
-    return stored
+    ``df`` and return it as read back.
+
+    With a ``name`` the table is one of the session's catalogue, so others can
+    read it by that name. It then has two folders below ``path``: the new copy
+    is written whole beside the current one before the name moves to it, so a
+    failed write leaves the table as it was.
+    """
+    spark = df.sparkSession
+    if not name:
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    current = None
+    if spark.catalog.tableExists(name):
+        current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+    copy = f"{path}/{'second' if (current or '').rstrip('/').endswith('/first') else 'first'}"
+    df.write.mode("overwrite").parquet(copy)
+    if current and spark.table(name).schema.simpleString() == df.schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{copy}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, copy, "parquet")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def write_report(df: DataFrame, path: str) -> str:

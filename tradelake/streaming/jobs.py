@@ -34,10 +34,14 @@ def stored_watermark(spark: SparkSession, checkpoint: str) -> str | None:
     """The watermark up to which a finished stream has closed its windows.
 
     Read from the stream's checkpoint, so it is known after a restart too,
-    even one that found no new files. None before any window could close.
+    even one that found no new files. A batch that was planned but never
+    finished has closed nothing. None before any window could close.
     """
     reached = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
-    ms = spark.read.text(f"{checkpoint}/offsets").agg(F.max(reached)).first()[0]
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    planned = spark.read.text(f"{checkpoint}/offsets").select(name.alias("batch"), reached.alias("ms"))
+    finished = spark.read.text(f"{checkpoint}/commits").select(name.alias("batch")).distinct()
+    ms = planned.join(finished, "batch", "left_semi").agg(F.max("ms")).first()[0]
     return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).isoformat() if ms else None
 
 
