@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from tradelake.llm.storage import stored
 from tradelake.llm.words import Words, blocks, mix, run_hashes
 
+_COUNTER_BITS = 22
+_SLICES = 256
+
 
 class Shingles:
     """Distinct shingles of each text of a block, sorted within each text.
@@ -50,42 +53,51 @@ class Shingles:
         self.firsts = np.searchsorted(self.owner, np.arange(len(texts) + 1))
 
 
-def common_shingles(docs: DataFrame, size: int, most: int = 1 << 18) -> np.ndarray:
-    """Hashes of the shingles that most documents share, rarest first.
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How common shingles are, by the first bits of their hash, from 0.
 
-    Counts those that documents of one block share. Only the order of
-    the join depends on them, never its result, so ``most`` bounds what is
-    sent to the tasks without leaving anything out.
+    Every task counts its documents' shingles in a row of counters of fixed
+    size, and the rows are added up, so a shingle counts wherever its documents
+    lie. A level stands for an eighth of a doubling above the mean counter.
+    Only the order of the join depends on it, never its result.
     """
 
     def count(batches):
+        counters = np.zeros(1 << _COUNTER_BITS, np.int64)
         for batch in batches:
             for _, part in blocks(batch.column(0)):
-                values, counts = np.unique(Shingles(part, size).values, return_counts=True)
-                often = counts > 1
-                yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often], pa.int64())], ["shingle", "n"])
+                place = Shingles(part, size).values >> np.uint64(64 - _COUNTER_BITS)
+                counters += np.bincount(place.astype(np.int64), minlength=len(counters))
+        if counters.any():
+            rows = np.minimum(counters, 65535).astype("<u2").reshape(_SLICES, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array([r.tobytes() for r in rows], pa.binary())], ["slice", "n"])
+
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for k, n in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[k] = sums.get(k, 0) + np.frombuffer(n.as_buffer(), "<u2").astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([n.tobytes() for n in sums.values()], pa.binary())], ["slice", "n"])
 
-    found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.desc("n"), "shingle").limit(most).toArrow()
-    return np.asarray(top["shingle"], np.int64).view(np.uint64)[::-1]
+    kind = "slice int, n binary"
+    total = np.zeros((_SLICES, (1 << _COUNTER_BITS) // _SLICES), np.int64)
+    for row in docs.select("text").mapInArrow(count, kind).repartition("slice").mapInArrow(add, kind).collect():
+        total[row["slice"]] = np.frombuffer(row["n"], np.int64)
+    return np.clip(8 * np.log2(np.maximum(total.ravel(), 1) / max(1.0, total.mean())), 0, 255).astype(np.uint8)
 
 
 def set_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: doc_id, n_shingles, whole and start (hashes of the set
     and of its prefix) and prefix, its first shingles in the global order."""
-    common = common_shingles(docs, size)
-    place = np.argsort(common)  # of each sorted hash in the order by count
-    known, place = common[place], place.astype(np.uint64)
+    levels = shingle_levels(docs, size)
 
     def profile(texts: pa.Array) -> pa.Array:
         parts = []
         for _, part in blocks(texts):
             sets = Shingles(part, size)
             values, n = sets.values, np.diff(sets.firsts)
-            key = values >> np.uint64(1)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-                key = np.where(known[at] == values, np.uint64(1 << 63) + place[at], key)
+            level = levels[values >> np.uint64(64 - _COUNTER_BITS)].astype(np.uint64)
+            key = (level << np.uint64(56)) | (mix(values + np.uint64(3)) >> np.uint64(8))
             order = np.lexsort((key, sets.owner))
             spread = mix(values + np.uint64(1))
             total = np.concatenate([[np.uint64(0)], np.cumsum(spread)])
@@ -218,7 +230,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate component: the one
-    with the smallest doc_id. Documents without a doc_id all stay."""
+    with the smallest doc_id.
+
+    Rows that share a doc_id are one document: one of them stays, or none if
+    any is a copy of an earlier document. Rows without a doc_id all stay.
+    """
     found = near_duplicates(docs, shingle_words, percent)
     copies = found.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
