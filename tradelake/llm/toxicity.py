@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.words import BETWEEN_SPACES, LOWER, Words, blocks, by_blocks
@@ -145,7 +145,7 @@ def train(
     Texts without words are left out; without two classes the model gives
     every text the share of toxic ones.
     """
-    keep = np.asarray([bool(n) for n in _word_counts(texts)])
+    keep = _word_counts(texts) > 0
     y = np.asarray(toxic, np.float64)[keep]
     prior = float(np.clip((np.sum(toxic) + 0.5) / (len(toxic) + 1.0), 1e-3, 1 - 1e-3))
     if len(set(y.tolist())) < 2:
@@ -196,18 +196,22 @@ def _word_counts(texts: pa.Array) -> np.ndarray:
     return np.concatenate([Words(part).counts() for _, part in blocks(texts)] or [np.zeros(0, np.int64)])
 
 
-def train_on(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = 3000) -> ToxicityModel:
+def train_on(docs: DataFrame, labels: DataFrame, usable: Column, max_texts: int = 3000, max_bytes: int = 16 << 20) -> ToxicityModel:
     """A model from labelled documents.
 
     docs: doc_id, text; labels: doc_id, toxic (1 or 0; rows with null are
     ignored); usable: condition on ``doc_id`` that a label must meet. At most
     ``max_texts`` labels are used, half of them toxic, the first of either
-    class by a hash of their id.
+    class by a hash of their id, and of these as many as have ``max_bytes`` of
+    text together, half for either class. Without usable labels every text gets
+    the same score.
     """
     known = labels.where(usable & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     first = [F.xxhash64("doc_id"), "doc_id"]
     toxic, clean = (known.where(F.col("toxic") == k).orderBy(*first).limit(max_texts // 2) for k in (1, 0))
-    rows = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id").toArrow().sort_by(
+    rows = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+    read = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.partitionBy("toxic").orderBy(*first, "text"))
+    rows = rows.withColumn("read", read).where(F.col("read") <= max_bytes // 2).drop("read").toArrow().sort_by(
         [("doc_id", "ascending"), ("text", "ascending"), ("toxic", "ascending")]
     )
     return train(pa.concat_arrays([pa.array([], pa.string()), *rows["text"].chunks]), np.asarray(rows["toxic"], np.int64))
