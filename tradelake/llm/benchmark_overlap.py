@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.storage import stored
+from tradelake.llm.storage import stored, unused
 from tradelake.llm.words import LETTERS_DIGITS, Words, blocks
 
 SAMPLE_EVERY = 8
@@ -254,19 +254,21 @@ def _search(phrases: Phrases):
     return search
 
 
-def _with_hits(docs: DataFrame, benchmark: Benchmark, text: str) -> tuple[DataFrame, Phrases | None]:
-    """``docs`` with columns _spans and _items, and the phrases still to be
-    searched: all of them if they are one part, else none."""
+def _with_hits(docs: DataFrame, benchmark: Benchmark, text: str) -> tuple[DataFrame, Phrases | None, tuple[str, str]]:
+    """``docs`` with a column of spans and one of items, the phrases still to
+    be searched (all of them if they are one part, else none), and the names
+    of the two columns."""
+    spans, items, key_name = (unused(docs, name) for name in ("_spans", "_items", "_key"))
     if benchmark.parts == 1:
-        return docs.withColumns({"_spans": F.lit(None).cast(_SPANS), "_items": F.lit(None).cast("array<string>")}), next(iter(benchmark))
+        return docs.withColumns({spans: F.lit(None).cast(_SPANS), items: F.lit(None).cast("array<string>")}), next(iter(benchmark)), (spans, items)
     # Equal texts have equal hits, so a text's digest stands for its row.
     key = F.sha2(text, 256).alias("_key")
     texts = docs.where(F.col(text) != "").select(key, text)
     kind = f"_key string, _spans {_SPANS}, _items array<string>"
     parts = [stored(texts.mapInArrow(_search(phrases), kind), "benchmark-hits") for phrases in benchmark]
     both = [F.flatten(F.collect_set(c)).alias(c) for c in ("_spans", "_items")]
-    hits = reduce(DataFrame.union, parts).groupBy("_key").agg(*both)
-    return docs.withColumn("_key", key).join(hits, "_key", "left").drop("_key"), None
+    hits = reduce(DataFrame.union, parts).groupBy("_key").agg(*both).toDF(key_name, spans, items)
+    return docs.withColumn(key_name, key).join(hits, key_name, "left").drop(key_name), None, (spans, items)
 
 
 def _hit_words(phrases: Phrases | None, texts: pa.Array, spans: pa.Array, items: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
@@ -289,26 +291,26 @@ def overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text", name: str
     Whole texts are searched, repeated rows alike; null and empty texts have
     no words. All other columns pass through.
     """
-    found, phrases = _with_hits(docs, benchmark, text)
+    found, phrases, hits = _with_hits(docs, benchmark, text)
 
     def find(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))]
         for first, part in blocks(texts, _BLOCK_BYTES):
             words, hit, own = _hit_words(phrases, part, spans.slice(first, len(part)), items.slice(first, len(part)))
-            hits = np.diff(np.concatenate([[0], np.cumsum(hit)])[words.firsts])
+            covered = np.diff(np.concatenate([[0], np.cumsum(hit)])[words.firsts])
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(words.counts(), pa.int64()), pa.array(hits, pa.int64()), own], ["n_words", "n_hit", "items"]
+                [pa.array(words.counts(), pa.int64()), pa.array(covered, pa.int64()), own], ["n_words", "n_hit", "items"]
             ))
         return pa.concat_arrays(parts)
 
     kind = "struct<n_words:bigint,n_hit:bigint,items:array<string>>"
-    return found.withColumn(name, F.arrow_udf(find, kind)(text, "_spans", "_items")).drop("_spans", "_items")
+    return found.withColumn(name, F.arrow_udf(find, kind)(text, *hits)).drop(*hits)
 
 
 def without_overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text") -> DataFrame:
     """``docs`` with every occurrence of a phrase cut out of ``text``, from
     its first word to its last; all other text stays as it is."""
-    found, phrases = _with_hits(docs, benchmark, text)
+    found, phrases, hits = _with_hits(docs, benchmark, text)
 
     def cut(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
         out = [pa.array([], pa.string())]
@@ -325,4 +327,4 @@ def without_overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text") -
             out.append(pa.array(rows, pa.string()))
         return pa.concat_arrays(out)
 
-    return found.withColumn(text, F.arrow_udf(cut, "string")(text, "_spans", "_items")).drop("_spans", "_items")
+    return found.withColumn(text, F.arrow_udf(cut, "string")(text, *hits)).drop(*hits)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.storage import stored
+from tradelake.llm.storage import stored, unused
 from tradelake.llm.words import count_words
 from tradelake.operators.reports import global_row_number
 
@@ -82,15 +82,16 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeat
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as
     :func:`mix_plan` takes it, all columns kept."""
-    size = word_count()
-    targets = source_targets(docs.select("source", size.alias("size")), weights, max_repeats).select(
-        F.col("source").alias("_source"),
-        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)).alias("_rate"),
+    targets = source_targets(docs.select("source", word_count().alias("size")), weights, max_repeats)
+    of_source, rate, size, copy = (unused(docs, name) for name in ("_source", "_rate", "_size", "_copy"))
+    targets = targets.select(
+        F.col("source").alias(of_source),
+        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)).alias(rate),
     )
-    copies = copies_taken(F.col("_rate"), [F.col("doc_id"), F.col("_size")], seed)
+    copies = copies_taken(F.col(rate), [F.col("doc_id"), F.col(size)], seed)
     return (
-        docs.withColumn("_size", size)
-        .join(targets, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
-        .select(*(docs[c] for c in docs.columns))
+        docs.withColumn(size, word_count())
+        .join(targets, F.col("source").eqNullSafe(F.col(of_source)), "left")
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
+        .select(*docs.columns)
     )
