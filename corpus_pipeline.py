@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradelake.llm import benchmark_overlap, secret_scan, shingle_join, source_mix, toxicity
 from tradelake.llm.jobs import held_out
-from tradelake.llm.storage import stored
+from tradelake.llm.storage import stored, unused
 
 
 def _measured(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def _measured(docs: DataFrame, changed: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, reject: float = 0.7) -> DataFrame:
     """Documents whose toxicity is below ``reject``."""
     model = toxicity.train_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), usable=~held_out())
-    return toxicity.with_toxicity(docs, model, score="_toxicity").where(F.col("_toxicity") < reject).drop("_toxicity")
+    score = unused(docs, "_toxicity")
+    return toxicity.with_toxicity(docs, model, score=score).where(F.col(score) < reject).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
