@@ -10,8 +10,9 @@ A phrase can only occur inside a stretch of benchmark words at least as long
 as the shortest phrase, so a shard's index holds those stretches and nothing
 else; no occurrence is lost.
 
-A large benchmark is searched in parts of bounded size, one after the other,
-and the hits of all parts are merged for each text.
+Tasks get the benchmark in parts of bounded size, one after the other. Each
+leaves a small table of hits, and a join brings the hits of all parts to their
+documents; the plan is the same for a benchmark of any size.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.storage import stored, unused
-from tradelake.llm.words import LETTERS_DIGITS, Words, blocks
+from tradelake.llm.words import LETTERS_DIGITS, Words, blocks, by_blocks
 
 SAMPLE_EVERY = 8
 PART_BYTES = 4 << 20
@@ -214,8 +215,8 @@ def read_phrases(benchmark: DataFrame, window: int = 10, part_bytes: int = PART_
 
     Null and empty texts give none; several rows with one item_id are one
     item; items without an id count for removal but are not reported. The
-    phrases of about ``part_bytes`` of text go to every task at once; a larger
-    table takes one pass over the documents for each part.
+    phrases of about ``part_bytes`` of text go to every task at once, and each
+    such part takes one pass over the documents.
     """
     table = benchmark.select("item_id", "text").distinct()
     size = table.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -254,34 +255,33 @@ def _search(phrases: Phrases):
     return search
 
 
-def _with_hits(docs: DataFrame, benchmark: Benchmark, text: str) -> tuple[DataFrame, Phrases | None, tuple[str, str]]:
-    """``docs`` with a column of spans and one of items, the phrases still to
-    be searched (all of them if they are one part, else none), and the names
-    of the two columns."""
+def _with_hits(docs: DataFrame, benchmark: Benchmark, text: str) -> tuple[DataFrame, str, str]:
+    """``docs`` with a column of hit spans and one of items, null where
+    nothing occurs, and the names of the two columns."""
     spans, items, key_name = (unused(docs, name) for name in ("_spans", "_items", "_key"))
-    if benchmark.parts == 1:
-        return docs.withColumns({spans: F.lit(None).cast(_SPANS), items: F.lit(None).cast("array<string>")}), next(iter(benchmark)), (spans, items)
     # Equal texts have equal hits, so a text's digest stands for its row.
     key = F.sha2(text, 256).alias("_key")
     texts = docs.where(F.col(text) != "").select(key, text)
     kind = f"_key string, _spans {_SPANS}, _items array<string>"
     parts = [stored(texts.mapInArrow(_search(phrases), kind), "benchmark-hits") for phrases in benchmark]
-    both = [F.flatten(F.collect_set(c)).alias(c) for c in ("_spans", "_items")]
+    both = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("_spans", "_items")]
     hits = reduce(DataFrame.union, parts).groupBy("_key").agg(*both).toDF(key_name, spans, items)
-    return docs.withColumn(key_name, key).join(hits, key_name, "left").drop(key_name), None, (spans, items)
+    return docs.withColumn(key_name, key).join(hits, key_name, "left").drop(key_name), spans, items
 
 
-def _hit_words(phrases: Phrases | None, texts: pa.Array, spans: pa.Array, items: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
-    """Words of a shard, which of them are hit, and the items of each text."""
-    if phrases:
-        words, hit, pairs = phrases.shard(texts)
-        return words, hit, _items_of(phrases, pairs, len(texts))
-    words = Words(texts, LETTERS_DIGITS, lower=True)
-    hit = np.zeros(len(words), bool)
-    for first, own in zip(words.firsts, spans.to_pylist()):
-        for span in own or ():
-            hit[first + span["start"] : first + span["end"]] = True
-    return words, hit, pa.array([sorted(set(own or ())) for own in items.to_pylist()], pa.list_(pa.string()))
+def _covered(spans: str) -> Column:
+    """Number of words inside the spans, which may overlap."""
+    start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).alias("reach"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        new = F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], so_far["reach"]))
+        return F.struct((so_far["words"] + new).alias("words"), F.greatest(so_far["reach"], span["end"]).alias("reach"))
+
+    return F.coalesce(F.aggregate(spans, start, add, lambda total: total["words"]), F.lit(0).cast("long"))
+
+
+def _count(texts: pa.Array) -> pa.Array:
+    return pa.array(Words(texts, LETTERS_DIGITS).counts(), pa.int64())
 
 
 def overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text", name: str = "overlap") -> DataFrame:
@@ -291,40 +291,34 @@ def overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text", name: str
     Whole texts are searched, repeated rows alike; null and empty texts have
     no words. All other columns pass through.
     """
-    found, phrases, hits = _with_hits(docs, benchmark, text)
-
-    def find(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))]))]
-        for first, part in blocks(texts, _BLOCK_BYTES):
-            words, hit, own = _hit_words(phrases, part, spans.slice(first, len(part)), items.slice(first, len(part)))
-            covered = np.diff(np.concatenate([[0], np.cumsum(hit)])[words.firsts])
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(words.counts(), pa.int64()), pa.array(covered, pa.int64()), own], ["n_words", "n_hit", "items"]
-            ))
-        return pa.concat_arrays(parts)
-
-    kind = "struct<n_words:bigint,n_hit:bigint,items:array<string>>"
-    return found.withColumn(name, F.arrow_udf(find, kind)(text, *hits)).drop(*hits)
+    n_words = unused(docs, "_n_words")
+    counted = docs.withColumn(n_words, F.arrow_udf(by_blocks(_count), "bigint")(text))
+    found, spans, items = _with_hits(counted, benchmark, text)
+    none = F.array().cast("array<string>")
+    result = F.struct(F.col(n_words).alias("n_words"), _covered(spans).alias("n_hit"), F.coalesce(items, none).alias("items"))
+    return found.withColumn(name, result).drop(n_words, spans, items)
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without the words of its spans and what stands between them."""
+    rows = texts.to_pylist()
+    for k, own in enumerate(spans.to_pylist()):
+        if not own:
+            continue
+        words = Words(texts.slice(k, 1), LETTERS_DIGITS)
+        hit = np.zeros(len(words), bool)
+        for span in own:
+            hit[span["start"] : span["end"]] = True
+        raw, left, kept = rows[k].encode(), 0, []
+        for begin, end in zip(*_spans(words, hit)[1:], strict=True):
+            kept.append(raw[left : words.starts[begin]])
+            left = words.ends[end]
+        rows[k] = b"".join([*kept, raw[left:]]).decode()
+    return pa.array(rows, pa.string())
 
 
 def without_overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text") -> DataFrame:
     """``docs`` with every occurrence of a phrase cut out of ``text``, from
     its first word to its last; all other text stays as it is."""
-    found, phrases, hits = _with_hits(docs, benchmark, text)
-
-    def cut(texts: pa.Array, spans: pa.Array, items: pa.Array) -> pa.Array:
-        out = [pa.array([], pa.string())]
-        for first, part in blocks(texts, _BLOCK_BYTES):
-            words, hit, _ = _hit_words(phrases, part, spans.slice(first, len(part)), items.slice(first, len(part)))
-            own, begins, ends = _spans(words, hit)
-            rows = part.to_pylist()
-            for k in np.unique(own):
-                raw, left, kept = rows[k].encode(), 0, []
-                for i in np.flatnonzero(own == k):
-                    kept.append(raw[left : words.starts[begins[i]] - words.at[k]])
-                    left = words.ends[ends[i]] - words.at[k]
-                rows[k] = b"".join([*kept, raw[left:]]).decode()
-            out.append(pa.array(rows, pa.string()))
-        return pa.concat_arrays(out)
-
-    return found.withColumn(text, F.arrow_udf(cut, "string")(text, *hits)).drop(*hits)
+    found, spans, items = _with_hits(docs, benchmark, text)
+    return found.withColumn(text, F.arrow_udf(_cut, "string")(text, spans)).drop(spans, items)
