@@ -403,14 +403,14 @@ QUALITY_GATES_SQL = (
     " LEFT JOIN observed o ON r.column_name = o.column_name AND r.kind = o.kind"
 )
 
-_LATE_CTES = TRADE_CTES_SQL.replace(
+LANDED_CTES_SQL = TRADE_CTES_SQL.replace(
     sql_raw_cte(), sql_raw_cte(ids="row_id, src_file, ingested_at")
 ).replace(
     "SELECT row_id, ts AS timestamp,", "SELECT row_id, src_file, ingested_at, ts AS timestamp,"
 )
 
 LATENESS_FRESHNESS_SQL = (
-    f"WITH {_LATE_CTES},\nev AS (SELECT epoch_us(timestamp) AS ev_us, epoch_us(ingested_at) AS in_us FROM clean"
+    f"WITH {LANDED_CTES_SQL},\nev AS (SELECT epoch_us(timestamp) AS ev_us, epoch_us(ingested_at) AS in_us FROM clean"
     " WHERE timestamp <= TIMESTAMP '2025-06-30 00:00:00')\n"
     "SELECT CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE in_us - ev_us > 86400000000) AS BIGINT)"
     " AS late_rows, 100.0 * count(*) FILTER (WHERE in_us - ev_us > 86400000000) / count(*) AS late_percent,"
@@ -420,7 +420,7 @@ LATENESS_FRESHNESS_SQL = (
 )
 
 FILE_QUALITY_SUMMARY_SQL = (
-    f"WITH {_LATE_CTES}\nSELECT src_file, CAST(count(*) AS BIGINT) AS rows,"
+    f"WITH {LANDED_CTES_SQL}\nSELECT src_file, CAST(count(*) AS BIGINT) AS rows,"
     " CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS clean_rows,"
     " CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected_rows,"
     " CAST(count(*) FILTER (WHERE " + " OR ".join(f"({p})" for p in RULE_PREDICATES_SQL.values())
@@ -464,7 +464,7 @@ MISSING_COVERAGE_SYMBOL_WEEK_SQL = (
 )
 
 LANDING_DAY_QUALITY_SQL = (
-    f"WITH {_LATE_CTES}\nSELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,"
+    f"WITH {LANDED_CTES_SQL}\nSELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date,"
     " CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected_rows,"
     " CAST(count(*) FILTER (WHERE " + " OR ".join(f"({p})" for p in RULE_PREDICATES_SQL.values())
     + ") AS BIGINT) AS flagged_rows FROM reasoned GROUP BY 1"
@@ -479,7 +479,7 @@ RESENT_TRADES_SQL = (
 )
 
 QUALITY_GATES_BY_FILE_SQL = (
-    f"WITH {_LATE_CTES}, observed AS (\n"
+    f"WITH {LANDED_CTES_SQL}, observed AS (\n"
     + "\nUNION ALL\n".join(
         f"SELECT src_file, '{f}' AS column_name, '{k}' AS kind, 100.0 * count(*) FILTER (WHERE {c}) / count(*)"
         " AS observed_percent FROM parsed GROUP BY src_file"

@@ -7,7 +7,9 @@ result as the job of the same name, independently of Spark.
 
 from __future__ import annotations
 
-from tradelake.operators import aggregates, cleaning, monitoring, positions, prices, profiling, reports, tiers, validation
+from tradelake.operators import (
+    aggregates, cleaning, dashboard, history, monitoring, positions, prices, profiling, reports, tiers, validation,
+)
 
 STATEMENTS = {
     "clean_trades": cleaning.CLEAN_TRADES_SQL,
@@ -72,6 +74,8 @@ STATEMENTS = {
     "metric_spikes": monitoring.METRIC_SPIKES_SQL,
     "missing_coverage_tier_week": monitoring.MISSING_COVERAGE_TIER_WEEK_SQL,
     "client_tier_history": tiers.CLIENT_TIER_HISTORY_SQL,
+    "dashboard_extract": dashboard.DASHBOARD_EXTRACT_SQL,
+    "mart_history": history.MART_HISTORY_SQL,
     "price_outliers": prices.PRICE_OUTLIERS_SQL,
     "weekly_marked_pnl": positions.WEEKLY_MARKED_PNL_SQL,
     "missing_coverage_symbol_week": monitoring.MISSING_COVERAGE_SYMBOL_WEEK_SQL,

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.parsing import US_MINUTE_FORMAT
-from tradelake.operators import aggregates, cleaning, monitoring, positions, prices, profiling, reports, tiers, validation
+from tradelake.operators import (
+    aggregates, cleaning, dashboard, history, monitoring, positions, prices, profiling, reports, tiers, validation,
+)
 from tradelake.plans import storage
 from tradelake.plans.etl_job import run_etl_from_path
 from tradelake.plans.incremental import WeeklyMart, refresh_rounds
@@ -203,6 +205,13 @@ def report_labels(spark, folder):
     return reports.report_labels(reports.weekly_volume_by_tier_from_clean(clean(spark, folder)))
 
 
+def dashboard_extract(spark, folder):
+    """Store the figures behind the dashboards, with all subtotals, in place
+    of the last extract and return them as stored."""
+    out = output_folder(spark, "dashboard_extract", folder)
+    return storage.store_table(dashboard.dashboard_extract(clean(spark, folder)), f"{out}/extract")
+
+
 # -- validation ------------------------------------------------------------
 
 def validation_report(spark, folder):
@@ -372,6 +381,13 @@ def weekly_marked_pnl(spark, folder):
     return positions.weekly_marked_pnl(clean(spark, folder), AS_OF)
 
 
+def mart_history(spark, folder):
+    """Store every version of each weekly figure, to repeat a report as it
+    stood on a past day (``history.as_known_on``), and return them as stored."""
+    out = output_folder(spark, "mart_history", folder)
+    return storage.store_table(history.mart_history(clean(spark, folder, keep=("row_id", "ingested_at"))), f"{out}/versions")
+
+
 # -- storage jobs ----------------------------------------------------------
 
 def table_overwrite(spark, folder):
