@@ -3,10 +3,10 @@ against plain replays of made-up trades."""
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import defaultdict, deque
 from statistics import median
 
-from tradelake.operators import positions, prices, tiers
+from tradelake.operators import positions, prices, realised, tiers
 
 AS_OF = "2025-06-30 00:00:00"
 CLEAN = (
@@ -79,7 +79,31 @@ def test_marked_profit_equals_a_replay(spark):
     assert {(r[0], r[1]): tuple(r)[2:] for r in got} == expected and len(got) == len(expected)
 
 
+def test_realised_profit_equals_a_replay(spark):
+    made_up = [row[:6] + (row[6] / 4, row[7]) + row[8:] for row in made_up_trades(1200, seed=3)]
+    rows = sorted((row for row in made_up if row[2] is not None and row[4] and row[6] > 0 and row[7] > 0), key=lambda row: (row[1], row[0]))
+    opened, expected = defaultdict(deque), {}
+    for _, _, user, _, symbol, side, quantity, price, week, _ in rows:
+        units, profit, sign = opened[user, symbol], 0.0, -1 if side == "sell" else 1
+        while quantity and units and units[0][0] * sign < 0:
+            closed = min(quantity, abs(units[0][0]))
+            profit += closed * sign * (units[0][1] - price)
+            quantity -= closed
+            units[0][0] += sign * closed
+            if not units[0][0]:
+                units.popleft()
+        if quantity:
+            units.append([sign * quantity, price])
+        before = expected.get((user, symbol, week), (0.0,))[0]
+        expected[user, symbol, week] = (before + profit, sum(n for n, _ in units), sum(n * p for n, p in units))
+    assert any(row[1] < 0 for row in expected.values()) and any(row[1] > 0 for row in expected.values())
+    for partitions in (1, 13):
+        got = realised.realised_pnl(spark.createDataFrame(made_up, CLEAN), AS_OF, partitions).collect()
+        assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == expected and len(got) == len(expected)
+
+
 def test_no_trades(spark):
+    assert realised.realised_pnl(spark.createDataFrame([], CLEAN), AS_OF).count() == 0
     none = spark.createDataFrame([], CLEAN)
     assert tiers.client_tier_history(none, AS_OF).count() == 0
     assert prices.price_outliers(none).count() == 0

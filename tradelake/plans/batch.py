@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.parsing import US_MINUTE_FORMAT
 from tradelake.operators import (
-    aggregates, cleaning, dashboard, history, monitoring, positions, prices, profiling, reports, tiers, validation,
+    aggregates, cleaning, dashboard, history, monitoring, positions, prices, profiling, realised, reports, tiers, validation,
 )
 from tradelake.plans import storage
 from tradelake.plans.etl_job import run_etl_from_path
@@ -381,6 +381,11 @@ def weekly_marked_pnl(spark, folder):
     return positions.weekly_marked_pnl(clean(spark, folder), AS_OF)
 
 
+def realised_pnl(spark, folder):
+    """Profit that accounts realised by closing positions, per symbol and week."""
+    return realised.realised_pnl(clean(spark, folder), AS_OF)
+
+
 def mart_history(spark, folder):
     """Store every version of each weekly figure, to repeat a report as it
     stood on a past day (``history.as_known_on``), and return them as stored."""
