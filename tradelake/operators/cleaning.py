@@ -193,11 +193,12 @@ def clean_trades(
     return parsed.select(F.inline(F.when(keep_row, F.array(record))))
 
 
-def rejected_rows(df: DataFrame, extra_formats: Sequence[str] = ()) -> DataFrame:
+def rejected_rows(df: DataFrame, extra_formats: Sequence[str] = (), keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """Quarantine: every row cleaning removes, with the first step it fails,
-    and its seven fields as raw text (markers as NULL)."""
-    p = parsed_trades(df, extra_formats)
-    ids = [c for c in p.columns if c == "row_id"]
+    the ``keep`` columns it has and its seven fields as raw text (markers as
+    NULL)."""
+    p = parsed_trades(df, extra_formats, keep)
+    ids = [c for c in keep if c in p.columns and c not in TRADE_FIELDS]
     return p.where(F.col("reason").isNotNull()).select("reason", *ids, *TRADE_FIELDS)
 
 

@@ -8,7 +8,7 @@ result as the job of the same name, independently of Spark.
 from __future__ import annotations
 
 from tradelake.operators import (
-    aggregates, cleaning, dashboard, history, monitoring, positions, prices, profiling, realised, reports, tiers, validation,
+    aggregates, cleaning, dashboard, history, monitoring, positions, prices, profiling, realised, recovery, reports, tiers, validation,
 )
 
 STATEMENTS = {
@@ -79,5 +79,6 @@ STATEMENTS = {
     "price_outliers": prices.PRICE_OUTLIERS_SQL,
     "weekly_marked_pnl": positions.WEEKLY_MARKED_PNL_SQL,
     "realised_pnl": realised.REALISED_PNL_SQL,
+    "replay_quarantine": recovery.REPLAY_QUARANTINE_SQL,
     "missing_coverage_symbol_week": monitoring.MISSING_COVERAGE_SYMBOL_WEEK_SQL,
 }

@@ -439,6 +439,14 @@ def incremental_refresh(spark, folder):
     return mart.read()
 
 
+def replay_quarantine(spark, folder):
+    """Build the mart with its quarantine, then recover the rejected rows
+    whose date format or missing tier can be repaired."""
+    mart = WeeklyMart(spark, job_folder(spark, "replay_quarantine"), quarantine=True)
+    mart.build(read_table(spark, folder, "trade_rows"))
+    return mart.replay(AS_OF)
+
+
 def incremental_refresh_rounds(spark, folder):
     """One refresh per month of the landing history; a stopped run continues
     after its last finished month."""

@@ -1,12 +1,14 @@
 """Incremental refresh of the stored weekly mart.
 
-A mart folder holds three things:
+A mart folder holds:
 
 * ``clean/<batch>``: clean rows by week, with the landing file of each;
 * ``data/<batch>``: weekly aggregates by week;
 * ``_versions``: one small file for each finished change, which names the
   high-water mark on ``ingested_at`` and, for every week, the batches that hold
-  its clean rows and its aggregate.
+  its clean rows and its aggregate;
+* ``quarantine/<batch>``, if asked for: the rows that cleaning rejected, as
+  text. ``replay`` moves those that can be repaired into the clean layer.
 
 A change writes new batches only and takes effect when its version file
 appears under its final name. A change that stops half way therefore leaves the
@@ -28,7 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.operators.aggregates import WEEK_KEYS, weekly_trades
-from tradelake.operators.cleaning import clean_trades
+from tradelake.operators.cleaning import CLEAN_COLUMNS, clean_trades, parsed_trades, rejected_rows
+from tradelake.operators.recovery import repaired_rows
+from tradelake.operators.tiers import client_tier_history
 from tradelake.plans.storage import cluster_by_week
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -64,11 +68,13 @@ class WeeklyMart:
 
     ``raw`` is the landed table (it needs ``ingested_at``, and ``src_file``
     where files are to be reloaded); cleaning uses the clean layer's defaults
-    (drop mode, Tuesday weeks). One change may run at a time.
+    (drop mode, Tuesday weeks). With ``quarantine``, every change also stores
+    the rows it rejects. One change may run at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, quarantine: bool = False):
         self.spark = spark
+        self.quarantine = quarantine
         self.path = path.rstrip("/")
 
     # -- versions ----------------------------------------------------------
@@ -125,7 +131,7 @@ class WeeklyMart:
         ]
         df = frames[0]
         for more in frames[1:]:
-            df = df.unionByName(more)
+            df = df.unionByName(more, allowMissingColumns=True)
         return df.withColumn("week_start_date", F.col("week_start_date").cast("date"))
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -142,6 +148,11 @@ class WeeklyMart:
         """All clean rows that the mart was computed from; None if there are none."""
         return self._clean_rows((self.version() or {"weeks": {}})["weeks"])
 
+    def quarantined(self) -> DataFrame | None:
+        """The rejected rows that are still in quarantine; None if none are kept."""
+        batches = (self.version() or {}).get("quarantine")
+        return self.spark.read.parquet(*[f"{self.path}/quarantine/{batch}" for batch in batches]) if batches else None
+
     # -- writes ------------------------------------------------------------
     def _write(self, df: DataFrame, layer: str, batch: str) -> list[str]:
         """Store a batch, in place of what a stopped change left under its
@@ -150,7 +161,17 @@ class WeeklyMart:
         writer.partitionBy("week_start_date").parquet(f"{self.path}/{layer}/{batch}")
         return [n.partition("=")[2] for n in self._names(f"{layer}/{batch}") if n.startswith("week_start_date=")]
 
-    def _finish(self, number: int, weeks: dict, touched: set[str], mark: dt.datetime, upto=None) -> int:
+    def _set_aside(self, rejected: DataFrame, batch: str) -> list[str]:
+        """Store a batch of the quarantine."""
+        rejected.write.mode("overwrite").parquet(f"{self.path}/quarantine/{batch}")
+        return [batch]
+
+    @staticmethod
+    def _added(weeks: dict, touched: list[str], batch: str) -> dict:
+        """``weeks`` with a further batch of clean rows in the ``touched`` ones."""
+        return weeks | {week: {"clean": [*weeks.get(week, {"clean": []})["clean"], batch]} for week in touched}
+
+    def _finish(self, number: int, weeks: dict, touched: set[str], mark: dt.datetime, upto=None, quarantine: list[str] | None = None) -> int:
         """Recompute the ``touched`` weeks from the clean rows that ``weeks``
         names, then make the new version the current one."""
         batch = f"{number:06d}"
@@ -160,6 +181,7 @@ class WeeklyMart:
         weeks = {week: w | {"data": batch} if week in touched else w for week, w in weeks.items() if w["clean"]}
         self._commit(number, {
             "mark": _as_utc(mark).isoformat(), "upto": upto and _as_utc(upto).isoformat(), "touched": len(touched), "weeks": weeks,
+            "quarantine": quarantine or [],
         })
         return len(touched)
 
@@ -170,6 +192,10 @@ class WeeklyMart:
     def _cleaned(raw: DataFrame) -> DataFrame:
         return clean_trades(raw, keep=("row_id", "src_file"))
 
+    @staticmethod
+    def _rejected(raw: DataFrame) -> DataFrame:
+        return rejected_rows(raw, keep=("row_id", "src_file"))
+
     @staticmethod
     def _max_landed(raw: DataFrame) -> dt.datetime | None:
         v = raw.agg(F.max(F.unix_micros("ingested_at")).alias("m")).first()["m"]
@@ -184,8 +210,10 @@ class WeeklyMart:
         upto = upto or self._max_landed(raw) or _EPOCH
         number = self._next()
         batch = f"{number:06d}"
-        weeks = {w: {"clean": [batch]} for w in self._write(self._cleaned(landed_between(raw, None, upto)), "clean", batch)}
-        return self._finish(number, weeks, set(weeks), upto, upto)
+        landed = landed_between(raw, None, upto)
+        weeks = self._added({}, self._write(self._cleaned(landed), "clean", batch), batch)
+        aside = self._set_aside(self._rejected(landed), batch) if self.quarantine else []
+        return self._finish(number, weeks, set(weeks), upto, upto, aside)
 
     def refresh(self, raw: DataFrame, upto=None) -> int:
         """Apply rows landed after the stored mark (and up to ``upto`` when
@@ -198,12 +226,11 @@ class WeeklyMart:
         new_mark = self._max_landed(new_rows)
         if new_mark is None:
             return 0
-        number, weeks = self._next(), self.version()["weeks"]
+        number, version = self._next(), self.version()
         batch = f"{number:06d}"
         touched = self._write(self._cleaned(new_rows), "clean", batch)
-        for week in touched:
-            weeks[week] = {"clean": [*weeks.get(week, {"clean": []})["clean"], batch]}
-        return self._finish(number, weeks, set(touched), new_mark, upto)
+        aside = version.get("quarantine", []) + (self._set_aside(self._rejected(new_rows), batch) if self.quarantine else [])
+        return self._finish(number, self._added(version["weeks"], touched, batch), set(touched), new_mark, upto, aside)
 
     def keep(self, upto) -> None:
         """A version equal to the last, for a round in which nothing landed."""
@@ -233,9 +260,44 @@ class WeeklyMart:
         for week in {*old, *new}:
             clean = [f"{batch}-left"] * (week in left) if week in old else weeks.get(week, {"clean": []})["clean"]
             weeks[week] = {"clean": clean + [batch] * (week in new)}
-        self._finish(number, weeks, {*old, *new}, dt.datetime.fromisoformat(version["mark"]))
+        aside, kept = [], self.quarantined()
+        if self.quarantine or kept is not None:
+            rejected = self._rejected(delivery)
+            if kept is not None:
+                rejected = rejected.unionByName(kept.join(files, "src_file", "left_anti"))
+            aside = self._set_aside(rejected, batch)
+        self._finish(number, weeks, {*old, *new}, dt.datetime.fromisoformat(version["mark"]), quarantine=aside)
         return self.changed_groups(before, number)
 
+    def replay(self, as_of=None) -> DataFrame:
+        """Repair what can be repaired in the quarantine (``repaired_rows``),
+        move it to the clean layer and bring its weeks up to date. Returns the
+        rows moved: reason, repaired_fields and the columns of clean rows.
+
+        Missing tiers come from trades up to ``as_of`` that were clean as they
+        landed, so a repaired row never decides on another, and a second replay
+        finds nothing to do.
+        """
+        version, kept = self.version(), self.quarantined()
+        if kept is None:
+            raise RuntimeError("the mart keeps no quarantine")
+        number = self._next()
+        batch = f"{number:06d}"
+        clean = self.clean_layer()
+        if clean is None:
+            clean = self._cleaned(kept)  # has the columns, but no rows
+        if "repaired_fields" in clean.columns:
+            clean = clean.where("repaired_fields is null")
+        mended = repaired_rows(kept, client_tier_history(clean, as_of)).checkpoint(eager=True)
+        moved = clean_trades(mended, keep=("row_id", "src_file", "reason", "repaired_fields"))
+        touched = self._write(moved, "clean", batch)
+        if touched:
+            aside = self._set_aside(parsed_trades(mended, keep=("landed",)).where("reason is not null").select("landed.*"), batch)
+            weeks = self._added(version["weeks"], touched, batch)
+            self._finish(number, weeks, set(touched), dt.datetime.fromisoformat(version["mark"]), quarantine=aside)
+            moved = self._read("clean", [(batch, week) for week in touched])
+        return moved.select("reason", "repaired_fields", *CLEAN_COLUMNS)
+
     def changed_groups(self, before: int, after: int) -> DataFrame:
         """Mart groups whose number of trades differs between two versions.
         Only weeks written in between are read."""
