@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tradelake.sources.csv_files import read_trade_csv, write_trade_csv
 from tradelake.sources.trades import TRADE_FIELDS
 
@@ -30,3 +32,12 @@ def test_round_trip_keeps_text_and_maps_markers(spark, tmp_path):
     assert got[3].timestamp == "not_a_date" and got[3].symbol == "ÖRNA"
     assert got[1].ingested_at.replace(tzinfo=None) == dt.datetime(2024, 3, 1, 12, 30, 15, 123456)
     assert set(TRADE_FIELDS) <= set(back.columns)
+
+
+def test_files_that_are_read_whole_stay_small(spark, tmp_path):
+    path = str(tmp_path / "landing")
+    write_trade_csv(spark.range(10).coalesce(1), path, rows_per_file=4)
+    back = read_trade_csv(spark, path, typed={"id": "bigint"}, multi_line=True)
+    per_file = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in per_file) == [2, 4, 4]
+    assert sorted(r.id for r in back.collect()) == list(range(10))

@@ -51,12 +51,17 @@ def read_trade_csv(
     return df.select(*cols)
 
 
-def write_trade_csv(df: DataFrame, path: str) -> None:
+def write_trade_csv(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write rows as CSV files with a header, quoting where needed so commas,
-    quotes, tabs, padding and line breaks survive a round trip."""
+    quotes, tabs, padding and line breaks survive a round trip.
+
+    No file holds more than ``rows_per_file`` rows, as files with line breaks
+    inside fields can only be read whole, each by one task.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("escape", '"')
         .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
