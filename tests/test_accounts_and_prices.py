@@ -2,6 +2,7 @@
 against plain replays of made-up trades."""
 
 import datetime as dt
+import re
 import random
 from collections import defaultdict, deque
 from statistics import median
@@ -108,3 +109,13 @@ def test_no_trades(spark):
     assert tiers.client_tier_history(none, AS_OF).count() == 0
     assert prices.price_outliers(none).count() == 0
     assert positions.weekly_marked_pnl(none, AS_OF).count() == 0
+
+
+def test_holdings_are_not_shuffled_week_by_week(spark, monkeypatch):
+    clean = spark.createDataFrame(made_up_trades(120), CLEAN)
+    sent = positions.weekly_marked_pnl(clean, AS_OF)
+    plan = sent._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [symbol#" in plan and not re.search(r"Join \[symbol#\w+, week_start_date#", plan)
+    monkeypatch.setattr(positions, "MAX_SENT_PRICES", 0)
+    shuffled = positions.weekly_marked_pnl(clean, AS_OF)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, sent.collect()))

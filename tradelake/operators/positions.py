@@ -10,14 +10,26 @@ from tradelake.operators.validation import as_of_literal
 from tradelake.session import checkpoint_root
 
 
+#: Weekly prices that are sent to every task; 8 bytes each.
+MAX_SENT_PRICES = 8_000_000
+
+
+def lasting(rows: DataFrame, keys: list[str], last) -> DataFrame:
+    """``rows`` (one per key and week) with ``_until``, the week before the
+    key's next row or the week ``last``."""
+    following = F.lead("week_start_date").over(Window.partitionBy(*keys).orderBy("week_start_date"))
+    return rows.withColumn("_until", F.date_sub(F.coalesce(following, F.date_add(F.lit(last), 7)), 7))
+
+
+def weeks_between(first, until):
+    return F.explode(F.sequence(first, until, F.expr("INTERVAL 7 DAYS"))).alias("week_start_date")
+
+
 def each_week(rows: DataFrame, keys: list[str], last) -> DataFrame:
     """``rows`` (one per key and week) repeated for the weeks that follow, up
     to the key's next row or the week ``last``."""
-    following = F.lead("week_start_date").over(Window.partitionBy(*keys).orderBy("week_start_date"))
-    until = F.date_sub(F.coalesce(following, F.date_add(F.lit(last), 7)), 7)
-    weeks = F.explode(F.sequence("week_start_date", "_until", F.expr("INTERVAL 7 DAYS")))
     rest = [c for c in rows.columns if c != "week_start_date"]
-    return rows.withColumn("_until", until).select(*rest, weeks.alias("week_start_date"))
+    return lasting(rows, keys, last).select(*rest, weeks_between("week_start_date", "_until"))
 
 
 def _running(column: str, *keys: str):
@@ -35,7 +47,9 @@ def weekly_marked_pnl(clean: DataFrame, as_of=None) -> DataFrame:
     Trades after ``as_of``, without an account or without a symbol are left out.
 
     Trades are summed per account, symbol and week first, so later steps see at
-    most one row of each, however often an account trades.
+    most one row of each, however often an account trades. A holding is repeated
+    for each week only where its account's weeks are added up: the prices, a list
+    for each symbol, come to it, unless there are more than ``MAX_SENT_PRICES``.
     """
     trades = clean.where((F.col("timestamp") <= as_of_literal(as_of)) & F.col("user_id").isNotNull() & (F.col("symbol") != ""))
     signed = F.when(F.col("side") == "sell", -F.col("quantity")).otherwise(F.col("quantity"))
@@ -44,15 +58,23 @@ def weekly_marked_pnl(clean: DataFrame, as_of=None) -> DataFrame:
     sums = trades.groupBy("user_id", "symbol", "week_start_date").agg(
         F.sum(signed).alias("held"), F.sum("cashflow").alias("net_cashflow"), F.max(priced).alias("latest")
     ).checkpoint(eager=True)
-    last = sums.agg(F.max("week_start_date")).first()[0]
+    first, last, symbols = sums.agg(F.min("week_start_date"), F.max("week_start_date"), F.countDistinct("symbol")).first()
+    few = not symbols or symbols * ((last - first).days // 7 + 1) <= MAX_SENT_PRICES
 
-    cash = sums.groupBy("user_id", "week_start_date").agg(F.sum("net_cashflow").alias("net_cashflow"))
-    cash = each_week(cash.select("user_id", "week_start_date", _running("net_cashflow", "user_id")), ["user_id"], last)
-    held = sums.select("user_id", "symbol", "week_start_date", _running("held", "user_id", "symbol"))
-    held = each_week(held, ["user_id", "symbol"], last).where("held != 0")
     price = sums.groupBy("symbol", "week_start_date").agg(F.max("latest.timestamp").alias("t"), F.max("latest").alias("latest")).where("t is not null")
     price = each_week(price.select("symbol", "week_start_date", F.col("latest.price").alias("price")), ["symbol"], last)
-    value = held.join(price, ["symbol", "week_start_date"]).groupBy("user_id", "week_start_date").agg(F.sum(F.col("held") * F.col("price")).alias("open_value"))
+    price = price.groupBy("symbol").agg(
+        F.min("week_start_date").alias("_priced"), F.sort_array(F.collect_list(F.struct("week_start_date", "price")))["price"].alias("_prices")
+    )
+    by_user = sums.repartition("user_id")
+    cash = by_user.groupBy("user_id", "week_start_date").agg(F.sum("net_cashflow").alias("net_cashflow"))
+    cash = each_week(cash.select("user_id", "week_start_date", _running("net_cashflow", "user_id")), ["user_id"], last)
+    held = by_user.select("user_id", "symbol", "week_start_date", _running("held", "user_id", "symbol"))
+    held = lasting(held, ["user_id", "symbol"], last).where("held != 0")
+    held = held.join(F.broadcast(price) if few else price, "symbol").where("_until >= _priced")
+    held = held.select("user_id", "held", "_priced", "_prices", weeks_between(F.greatest("week_start_date", "_priced"), F.col("_until")))
+    worth = F.col("held") * F.expr("_prices[datediff(week_start_date, _priced) div 7]")
+    value = held.groupBy("user_id", "week_start_date").agg(F.sum(worth).alias("open_value"))
     joined = cash.join(value, ["user_id", "week_start_date"], "left").withColumn("open_value", F.coalesce("open_value", F.lit(0.0)))
     return joined.select(
         "user_id", "week_start_date", "net_cashflow", "open_value", F.round(F.col("net_cashflow") + F.col("open_value"), 6).alias("marked_pnl")
