@@ -35,3 +35,8 @@ def test_every_level_of_the_extract_counts_every_trade(spark):
 def test_no_trades(spark):
     none = spark.createDataFrame([], CLEAN).withColumn("ingested_at", F.lit(None).cast("timestamp"))
     assert dashboard_extract(none).count() == 0 and mart_history(none).count() == 0
+
+
+def test_no_task_holds_the_users_of_every_level(spark):
+    extract = dashboard_extract(spark.createDataFrame(made_up_trades(), CLEAN))
+    assert "Expand" not in extract._jdf.queryExecution().executedPlan().toString()

@@ -3,12 +3,14 @@ all subtotals."""
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.operators.cleaning import TRADE_CTES_SQL
+from tradelake.session import checkpoint_root
 
 #: Field -> its name within a level.
 FIELDS = {"week_start_date": "week", "client_type": "tier", "symbol": "symbol"}
@@ -23,23 +25,31 @@ def dashboard_extract(clean: DataFrame) -> DataFrame:
     own where symbol is named. Profit counts only for a known user and symbol.
     No trades give no rows.
 
-    Trades are first summed per user and finest combination, so only those
-    sums are repeated for the eight levels, and users are counted without a
-    set of them in any task.
+    Trades are first summed per user and finest combination. These sums are
+    stored, and each level adds them up apart from the others, so users are
+    counted without a set of them in any task, and no task holds the users of
+    more than one level.
     """
     known = F.col("user_id").isNotNull() & F.col("symbol").isNotNull()
+    checkpoint_root(clean.sparkSession)
     finest = clean.groupBy(*FIELDS, "user_id").agg(
         F.sum("quantity").alias("volume"), F.count(F.lit(1)).alias("trades"), F.sum(F.when(known, F.col("cashflow"))).alias("pnl"),
+    ).checkpoint(eager=True)
+    levels = [_level(finest, some) for n in range(len(FIELDS), -1, -1) for some in combinations(FIELDS, n)]
+    # The total of no trades is a row too.
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels).where("trade_count > 0")
+
+
+def _level(finest: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The figures of each combination of ``fields``."""
+    per_user = finest if len(fields) == len(FIELDS) else finest.groupBy("user_id", *fields).agg(
+        F.sum("volume").alias("volume"), F.sum("trades").alias("trades"), F.sum("pnl").alias("pnl"),
     )
-    levels = [["user_id", *some] for n in range(len(FIELDS) + 1) for some in combinations(FIELDS, n)]
-    named = F.concat_ws("+", *[F.when(F.grouping(field) == 0, name) for field, name in FIELDS.items()])
-    per_user = finest.groupingSets(levels, "user_id", *FIELDS).agg(
-        named.alias("level"), F.sum("volume").alias("volume"), F.sum("trades").alias("trades"), F.sum("pnl").alias("pnl"),
-    )
-    return per_user.groupBy(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *FIELDS).agg(
+    name = "+".join(FIELDS[field] for field in fields) or "total"
+    return per_user.groupBy(*fields).agg(
         F.sum("volume").alias("total_volume"), F.sum("trades").alias("trade_count"),
         F.count("user_id").alias("active_clients"), F.sum("pnl").alias("total_pnl"),
-    )
+    ).select(F.lit(name).alias("level"), *fields, "total_volume", "trade_count", "active_clients", "total_pnl")
 
 
 # DuckDB statement of the same result.
