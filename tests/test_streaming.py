@@ -139,6 +139,16 @@ def test_weekly_stream_restart_neither_loses_nor_repeats(spark, raw, months, tmp
     assert sorted_rows(got) == sorted_rows(aggregates.weekly_trades(clean))
 
 
+def test_no_field_is_parsed_twice_or_in_vain(spark, raw):
+    def parsed(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+
+    ok, _ = jobs.clean_event_stream(raw, AS_OF)
+    assert parsed(ok) == 4  # timestamp, user, quantity and price
+    mart = spark.createDataFrame([], "week_start_date date, trade_count long")
+    assert parsed(jobs.late_trades(raw, mart, "2024-06-01T00:00:00+00:00", AS_OF)) == 3  # all but the user
+
+
 def trades(spark, folder, days):
     """One file with a valid made-up trade on each of the given days."""
     rows = [

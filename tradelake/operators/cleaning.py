@@ -153,6 +153,7 @@ def clean_trades(
     week_anchor: str = DEFAULT_WEEK_START,
     extra_formats: Sequence[str] = (),
     keep: Sequence[str] = ("row_id",),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Raw landed lines to typed clean rows with week and signed cashflow.
 
@@ -160,7 +161,8 @@ def clean_trades(
     (bigint), client_type, symbol, side, quantity, price (double),
     week_start_date (date), cashflow (double), then any other ``keep``
     columns present (e.g. landing metadata). A narrow, single-stage plan:
-    filters and projections only, no shuffle.
+    filters and projections only, no shuffle. With ``columns``, only these are
+    returned, in this order, and fields that none of them needs are not parsed.
     """
     check_mode(null_timestamp_mode, fill_value)
     df = require_columns(df)
@@ -173,19 +175,20 @@ def clean_trades(
         F.col("ts").isNotNull() & F.col("qty").isNotNull() & F.col("px").isNotNull()
         & in_set(F.col("tier"), KNOWN_TIERS)
     )
-    record = F.struct(
-        *[F.col(c) for c in ids],
-        F.col("ts").alias("timestamp"),
-        F.col("uid").alias("user_id"),
-        F.col("tier").alias("client_type"),
-        F.col("sym").alias("symbol"),
-        F.col("side_norm").alias("side"),
-        F.col("qty").alias("quantity"),
-        F.col("px").alias("price"),
-        week_start("ts", week_anchor).alias("week_start_date"),
-        signed_cashflow("px", "qty", "side_norm").alias("cashflow"),
-        *[F.col(c) for c in extra],
-    )
+    fields = {
+        **{c: F.col(c) for c in ids},
+        "timestamp": F.col("ts"),
+        "user_id": F.col("uid"),
+        "client_type": F.col("tier"),
+        "symbol": F.col("sym"),
+        "side": F.col("side_norm"),
+        "quantity": F.col("qty"),
+        "price": F.col("px"),
+        "week_start_date": week_start("ts", week_anchor),
+        "cashflow": signed_cashflow("px", "qty", "side_norm"),
+        **{c: F.col(c) for c in extra},
+    }
+    record = F.struct(*[fields[c].alias(c) for c in columns or fields])
     # Emit each kept row through a generator of one record or none instead of a
     # Filter: Catalyst pushes a filter below the projection by inlining it,
     # which would parse every timestamp, quantity and price twice. Here each

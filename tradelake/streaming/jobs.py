@@ -15,12 +15,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.functions.calendar import ntz_as_utc, utc_date
-from tradelake.functions.money import signed_cashflow
+from tradelake.functions.calendar import ntz_as_utc, utc_date, week_start
+from tradelake.functions.parsing import parse_timestamp
+from tradelake.functions.text import unmark
 from tradelake.operators.aggregates import weekly_trades
 from tradelake.operators.cleaning import TRADE_FIELDS, clean_trades, parsed_trades
 from tradelake.operators.validation import any_rule_broken, as_of_literal
 from tradelake.sources.csv_files import write_single_csv
+from tradelake.sources.trades import require_columns
 from tradelake.streaming.sources import run_to_end
 
 RAW_COLUMNS = ("row_id", *TRADE_FIELDS)
@@ -130,20 +132,26 @@ class StreamingWeeklyResult:
     watermark: str | None = None
 
 
+EVENT_COLUMNS = ("row_id", *TRADE_FIELDS, "cashflow", "ingested_at")
+
+
+def _time() -> Column:
+    """The time of a raw row."""
+    return parse_timestamp(unmark("timestamp"))
+
+
 def clean_event_stream(stream: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
     """(clean rows not after ``as_of`` with an event-time instant ``event_ts``,
     clean rows after ``as_of``). Future-dated rows are split off before any
     watermark sees them, so one row from a far year cannot close every
     week."""
-    p = _parsed_stream(stream).where(F.col("reason").isNull())
-    future = F.col("ts") > as_of_literal(as_of)
-    clean = p.select(
-        "row_id", F.col("ts").alias("timestamp"), F.col("uid").alias("user_id"), F.col("tier").alias("client_type"),
-        F.col("sym").alias("symbol"), F.col("side_norm").alias("side"), F.col("qty").alias("quantity"),
-        F.col("px").alias("price"), signed_cashflow("px", "qty", "side_norm").alias("cashflow"),
-        ntz_as_utc("ts").alias("event_ts"), "ingested_at",
-    )
-    return clean.where(~future), clean.where(future)
+    stream = require_columns(stream)
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return clean_trades(rows, keep=("row_id", "ingested_at"), columns=EVENT_COLUMNS).withColumn("event_ts", ntz_as_utc("timestamp"))
+
+    # Few rows lie ahead, so their time is read first and the rest only of those.
+    return clean(stream).where(F.col("timestamp") <= as_of_literal(as_of)), clean(stream.where(_time() > as_of_literal(as_of)))
 
 
 def _weekly_from_window(grouped: DataFrame) -> DataFrame:
@@ -198,17 +206,19 @@ def streaming_weekly(
     return StreamingWeeklyResult(progress, stored_watermark(stream.sparkSession, f"{checkpoint}/weekly"))
 
 
-def _week_end() -> Column:
-    return F.timestamp_micros((F.unix_date("week_start_date").cast("long") + 7) * F.lit(86_400_000_000))
+def _week_end(start: Column | str = "week_start_date") -> Column:
+    return F.timestamp_micros((F.unix_date(start).cast("long") + 7) * F.lit(86_400_000_000))
 
 
 def open_weeks(landed: DataFrame, watermark: str | None, as_of=None) -> DataFrame:
     """The weeks a weekly stream still holds open: aggregates of windows
     ending after ``watermark``, computed in batch from the landed files.
     Used to close the books when no later data will arrive."""
-    clean = clean_trades(landed).where(F.col("timestamp") <= as_of_literal(as_of))
-    agg = weekly_trades(clean)
-    return agg if watermark is None else agg.where(_week_end() > F.to_timestamp(F.lit(watermark)))
+    landed = require_columns(landed)
+    if watermark is not None:
+        # Most weeks have closed: their rows go before any other field is parsed.
+        landed = landed.where(_week_end(week_start(_time())) > F.to_timestamp(F.lit(watermark)))
+    return weekly_trades(clean_trades(landed).where(F.col("timestamp") <= as_of_literal(as_of)))
 
 
 def late_trades(landed: DataFrame, mart: DataFrame, watermark: str | None, as_of=None) -> DataFrame:
@@ -218,7 +228,7 @@ def late_trades(landed: DataFrame, mart: DataFrame, watermark: str | None, as_of
     ``landed`` holds the files the stream has read, ``mart`` the weeks it has
     stored. What landed for a closed week and is not in the mart came late.
     """
-    clean = clean_trades(landed).where(F.col("timestamp") <= as_of_literal(as_of))
+    clean = clean_trades(landed, columns=("timestamp", "week_start_date")).where(F.col("timestamp") <= as_of_literal(as_of))
     arrived = clean.groupBy("week_start_date").agg(F.count(F.lit(1)).alias("landed_trades"))
     arrived = arrived.where(_week_end() <= F.to_timestamp(F.lit(watermark).cast("string")))
     kept = mart.groupBy("week_start_date").agg(F.sum("trade_count").alias("stored_trades"))
