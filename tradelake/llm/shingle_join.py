@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.storage import stored
@@ -24,6 +24,7 @@ from tradelake.llm.words import Words, blocks, mix, run_hashes
 
 _COUNTER_BITS = 22
 _SLICES = 256
+_MARKS = 1 << 26
 
 
 class Shingles:
@@ -119,6 +120,25 @@ def set_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", F.arrow_udf(profile, kind)(F.col("text")).alias("p")).select("doc_id", "p.*")
 
 
+def perhaps_among(ids: DataFrame) -> Column:
+    """True for each doc_id in the only column of ``ids``, and for few others.
+
+    Most texts are never compared, so they need not be shuffled: this tells them
+    apart where they lie, by one bit per hashed id in a map of fixed size. An
+    exact join has to follow.
+    """
+    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(_MARKS)).alias("place")
+    marks = ids.select(place).groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits"))
+    found, marked = marks.toArrow(), np.zeros(_MARKS // 64, np.int64)
+    marked[found["at"].to_numpy()] = found["bits"].to_numpy()
+
+    def among(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((marked[at // 64] >> (at % 64)) & 1 == 1)
+
+    return F.arrow_udf(among, "boolean")(F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS)))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs a, b of ``pairs`` whose texts' shingle sets overlap enough."""
 
@@ -133,7 +153,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
                 out[i + k] = both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
         return pa.array(out)
 
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text").where(perhaps_among(pairs.select(F.explode(F.array("a", "b")))))
     with_texts = pairs.join(texts.toDF("b", "_right"), "b").join(texts.toDF("a", "_left"), "a")
     return with_texts.where(F.arrow_udf(similar, "boolean")("_left", "_right")).select("a", "b")
 
@@ -179,10 +199,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = classes.groupBy("start", "n_shingles").agg(F.min("id").alias("grp"))
     members = stored(classes.join(groups, ["start", "n_shingles"]).select("id", "grp", F.col("n_shingles").alias("n")), "shingle-groups")
 
-    postings = sets.select(F.col("doc_id").alias("grp"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token"))
-    shared = postings.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi").select("token")
-    postings = postings.join(shared, "token").join(members.where("id = grp").select("grp"), "grp", "left_semi")
-    postings = stored(postings, "shared-shingles")
+    # Few shingles are shared, so all others are dropped in the one shuffle that finds them.
+    heads = sets.withColumnRenamed("doc_id", "grp").join(members.where("id = grp").select("grp"), "grp", "left_semi")
+    postings = heads.select("grp", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token"))
+    same = Window.partitionBy("token")
+    postings = postings.withColumns({"lo": F.min("grp").over(same), "hi": F.max("grp").over(same)}).where("lo < hi")
+    postings = stored(postings.drop("lo", "hi"), "shared-shingles")
 
     close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     hubs = postings.groupBy("token").agg(F.min(F.struct("grp", "n")).alias("hub"))
@@ -236,8 +258,9 @@ def one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     any is a copy of an earlier document. Rows without a doc_id all stay.
     """
     found = near_duplicates(docs, shingle_words, percent)
-    copies = found.where("component_id != doc_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = stored(found.where("component_id != doc_id").select("doc_id").distinct(), "copies")
+    perhaps = perhaps_among(copies)
+    kept = docs.where(~perhaps).union(docs.where(perhaps).join(copies, "doc_id", "left_anti").select(*docs.columns))
     repeated = stored(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
