@@ -52,6 +52,43 @@ def test_dedupe_landing_with_restart(spark, raw, months, tmp_path):
     assert sorted_rows(out) == sorted_rows(raw.distinct())
 
 
+def lines(spark, *rows):
+    """Landed lines of the given (row_id, day of January landed)."""
+    at = F.make_timestamp(F.lit(2024), F.lit(1), F.col("day"), F.lit(9), F.lit(0), F.lit(0))
+    given = spark.createDataFrame(rows, "row_id long, day int").withColumn("ingested_at", at)
+    empty = spark.createDataFrame([], LANDED_SCHEMA)
+    return empty.unionByName(given.drop("day"), allowMissingColumns=True).coalesce(1)
+
+
+def stored_ids(spark, folder):
+    return sorted(r[0] for r in spark.read.parquet(str(folder)).select("row_id").collect())
+
+
+def test_dedupe_landing_leaves_lines_where_they_were_read(spark, tmp_path):
+    lines(spark, *((n, 2) for n in range(500)), (7, 2)).write.parquet(f"{tmp_path}/landing/a")
+    jobs.dedupe_landing(stream_of(spark, tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert stored_ids(spark, tmp_path / "out") == list(range(500))
+    files = spark.read.parquet(str(tmp_path / "out")).groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] == 499  # all but the line that came twice
+
+
+def test_dedupe_landing_across_files_and_after_a_stop(spark, tmp_path):
+    run = lambda: jobs.dedupe_landing(stream_of(spark, tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    lines(spark, (1, 10), (2, 10), (2, 10)).write.parquet(f"{tmp_path}/landing/a")
+    run()
+    # A copy of a stored line, a new line, and a copy older than the delay.
+    lines(spark, (2, 10), (3, 12), (3, 12)).write.parquet(f"{tmp_path}/landing/b")
+    run()
+    lines(spark, (4, 20), (1, 10)).write.parquet(f"{tmp_path}/landing/c")
+    run()
+    assert stored_ids(spark, tmp_path / "out") == [1, 2, 3, 4]
+    # The last batch had stored its lines when the stream stopped.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "ckpt" / "commits" / name).unlink(missing_ok=True)
+    run()
+    assert stored_ids(spark, tmp_path / "out") == [1, 2, 3, 4]
+
+
 def test_quarantine_split_with_restart(spark, raw, months, tmp_path):
     landing = str(tmp_path / "landing")
     half = len(months) // 2

@@ -47,24 +47,60 @@ def stored_watermark(spark: SparkSession, checkpoint: str) -> str | None:
     return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).isoformat() if ms else None
 
 
+def batch_watermark(spark: SparkSession, checkpoint: str, batch_id: int) -> int | None:
+    """The watermark in milliseconds that a planned batch runs with; None before
+    there is any."""
+    reached = F.get_json_object("value", "$.batchWatermarkMs").cast("long")
+    return spark.read.text(f"{checkpoint}/offsets/{batch_id}").agg(F.max(reached)).first()[0] or None
+
+
 # -- landing de-duplication -------------------------------------------------
 
+# So many repeated ids go to every task at once; more are shuffled.
+_SENT_IDS = 2_000_000
+
+
 def dedupe_landing(
     stream: DataFrame, out_path: str, checkpoint: str, delay: str = "2 days", trigger=None
 ) -> list[dict]:
     """Append each landed line the first time its row_id is seen.
 
     Exact landing copies share row_id and every column, ingested_at
-    included, so de-duplicating on (row_id, ingested_at) with a watermark on
-    ingested_at keeps state bounded: keys older than the watermark are
-    forgotten, and a copy that old is dropped as late, which is what a copy
-    should be. Re-sent trades carry a new row_id and are kept.
+    included, so lines are compared by (row_id, ingested_at), with those that
+    arrive together and with those stored before. A watermark on ingested_at
+    bounds how far back that reaches: a copy older than ``delay`` is dropped
+    as late, which is what a copy should be. Re-sent trades carry a new row_id
+    and are kept.
+
+    Only hashed ids are shuffled to find the few that repeat; all other lines
+    are stored where they were read. A batch that runs again after a stop
+    finds its own lines stored and adds those still missing.
     """
-    deduped = stream.withWatermark("ingested_at", delay).dropDuplicates(["row_id", "ingested_at"])
-    q = _trigger(
-        deduped.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint),
-        trigger,
-    ).start(out_path)
+    ids = ["row_id", "ingested_at"]
+    # The folder must be there to be read, also before the first line is stored.
+    stream.sparkSession.createDataFrame([], stream.schema).write.mode("ignore").parquet(out_path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        reached = batch_watermark(spark, checkpoint, batch_id)
+        at = F.col("ingested_at")
+        recent = F.lit(True) if reached is None else at.isNull() | (at > F.timestamp_millis(F.lit(reached)))
+        lines = batch.where(recent).withColumn("_id", F.xxhash64(*ids))
+        before = spark.read.schema(batch.schema).parquet(out_path).where(recent).select(*ids)
+        met = lines.select("_id").union(before.select(F.xxhash64(*ids)))
+        repeated = met.groupBy("_id").count().where("count > 1").select("_id").persist()
+        try:
+            found = F.broadcast(repeated) if repeated.count() <= _SENT_IDS else repeated
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ids]
+            again = lines.join(found, "_id", "left_semi").dropDuplicates(ids)
+            again = again.alias("new").join(before.alias("old"), same, "left_anti")
+            once = lines.join(found, "_id", "left_anti")
+            once.unionByName(again).select(*batch.columns).write.mode("append").parquet(out_path)
+        finally:
+            repeated.unpersist()
+
+    marked = stream.withWatermark("ingested_at", delay)
+    q = _trigger(marked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger).start()
     return run_to_end(q)
 
 
