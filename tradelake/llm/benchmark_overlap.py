@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.llm.membership import perhaps_among
 from tradelake.llm.storage import stored, unused
 from tradelake.llm.words import LETTERS_DIGITS, Words, blocks, by_blocks
 
@@ -255,18 +256,26 @@ def _search(phrases: Phrases):
     return search
 
 
-def _with_hits(docs: DataFrame, benchmark: Benchmark, text: str) -> tuple[DataFrame, str, str]:
+def _key(text: str) -> Column:
+    """Equal texts have equal hits, so a text's digest stands for its row."""
+    return F.sha2(text, 256)
+
+
+def _hits(docs: DataFrame, benchmark: Benchmark, text: str) -> DataFrame:
+    """_key, _spans and _items of the texts in which something occurs, in one
+    row for each part of the benchmark and each row of ``docs``."""
+    texts = docs.where(F.col(text) != "").select(_key(text).alias("_key"), text)
+    kind = f"_key string, _spans {_SPANS}, _items array<string>"
+    return reduce(DataFrame.union, [stored(texts.mapInArrow(_search(phrases), kind), "benchmark-hits") for phrases in benchmark])
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame, text: str) -> tuple[DataFrame, str, str]:
     """``docs`` with a column of hit spans and one of items, null where
     nothing occurs, and the names of the two columns."""
-    spans, items, key_name = (unused(docs, name) for name in ("_spans", "_items", "_key"))
-    # Equal texts have equal hits, so a text's digest stands for its row.
-    key = F.sha2(text, 256).alias("_key")
-    texts = docs.where(F.col(text) != "").select(key, text)
-    kind = f"_key string, _spans {_SPANS}, _items array<string>"
-    parts = [stored(texts.mapInArrow(_search(phrases), kind), "benchmark-hits") for phrases in benchmark]
+    spans, items, key = (unused(docs, name) for name in ("_spans", "_items", "_key"))
     both = [F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("_spans", "_items")]
-    hits = reduce(DataFrame.union, parts).groupBy("_key").agg(*both).toDF(key_name, spans, items)
-    return docs.withColumn(key_name, key).join(hits, key_name, "left").drop(key_name), spans, items
+    hits = hits.groupBy("_key").agg(*both).toDF(key, spans, items)
+    return docs.withColumn(key, _key(text)).join(hits, key, "left").drop(key), spans, items
 
 
 def _covered(spans: str) -> Column:
@@ -293,7 +302,7 @@ def overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text", name: str
     """
     n_words = unused(docs, "_n_words")
     counted = docs.withColumn(n_words, F.arrow_udf(by_blocks(_count), "bigint")(text))
-    found, spans, items = _with_hits(counted, benchmark, text)
+    found, spans, items = _with_hits(counted, _hits(docs, benchmark, text), text)
     none = F.array().cast("array<string>")
     result = F.struct(F.col(n_words).alias("n_words"), _covered(spans).alias("n_hit"), F.coalesce(items, none).alias("items"))
     return found.withColumn(name, result).drop(n_words, spans, items)
@@ -320,5 +329,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def without_overlap(docs: DataFrame, benchmark: Benchmark, text: str = "text") -> DataFrame:
     """``docs`` with every occurrence of a phrase cut out of ``text``, from
     its first word to its last; all other text stays as it is."""
-    found, spans, items = _with_hits(docs, benchmark, text)
-    return found.withColumn(text, F.arrow_udf(_cut, "string")(text, spans)).drop(spans, items)
+    hits = _hits(docs, benchmark, text)
+    # Only texts in which something occurs are shuffled, not the whole corpus.
+    perhaps = perhaps_among(hits.select("_key"), _key(text))
+    found, spans, items = _with_hits(docs.where(perhaps), hits, text)
+    return docs.where(~perhaps).union(found.withColumn(text, F.arrow_udf(_cut, "string")(text, spans)).drop(spans, items))

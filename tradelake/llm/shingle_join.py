@@ -16,15 +16,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.llm.membership import perhaps_among
 from tradelake.llm.storage import stored
 from tradelake.llm.words import Words, blocks, mix, run_hashes
 
 _COUNTER_BITS = 22
 _SLICES = 256
-_MARKS = 1 << 26
 
 
 class Shingles:
@@ -120,25 +120,6 @@ def set_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", F.arrow_udf(profile, kind)(F.col("text")).alias("p")).select("doc_id", "p.*")
 
 
-def perhaps_among(ids: DataFrame) -> Column:
-    """True for each doc_id in the only column of ``ids``, and for few others.
-
-    Most texts are never compared, so they need not be shuffled: this tells them
-    apart where they lie, by one bit per hashed id in a map of fixed size. An
-    exact join has to follow.
-    """
-    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(_MARKS)).alias("place")
-    marks = ids.select(place).groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits"))
-    found, marked = marks.toArrow(), np.zeros(_MARKS // 64, np.int64)
-    marked[found["at"].to_numpy()] = found["bits"].to_numpy()
-
-    def among(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False)
-        return pa.array((marked[at // 64] >> (at % 64)) & 1 == 1)
-
-    return F.arrow_udf(among, "boolean")(F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS)))
-
-
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs a, b of ``pairs`` whose texts' shingle sets overlap enough."""
 
@@ -199,17 +180,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = classes.groupBy("start", "n_shingles").agg(F.min("id").alias("grp"))
     members = stored(classes.join(groups, ["start", "n_shingles"]).select("id", "grp", F.col("n_shingles").alias("n")), "shingle-groups")
 
-    # Few shingles are shared, so all others are dropped in the one shuffle that finds them.
-    heads = sets.withColumnRenamed("doc_id", "grp").join(members.where("id = grp").select("grp"), "grp", "left_semi")
+    # One document stands for its group. Others that slip in add pairs to verify, no more.
+    heads = sets.where(perhaps_among(members.where("id = grp").select("grp"))).withColumnRenamed("doc_id", "grp")
     postings = heads.select("grp", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("pos", "token"))
+    # The first shingle a similar pair shares leaves enough behind it on both
+    # sides; rows of later ones may go.
+    early = f"(100 + {percent}) * least(n - pos, {{m}} - {{pos2}}) >= {percent} * (n + {{m}})"
+    # Few shingles are shared, so all others are dropped in the one shuffle that
+    # finds them. It also names the group that the others are first held against.
     same = Window.partitionBy("token")
-    postings = postings.withColumns({"lo": F.min("grp").over(same), "hi": F.max("grp").over(same)}).where("lo < hi")
-    postings = stored(postings.drop("lo", "hi"), "shared-shingles")
+    postings = postings.repartition("token").withColumns({"hub": F.min(F.struct("grp", "n", "pos")).over(same), "hi": F.max("grp").over(same)}).where("hub.grp < hi")
+    hub = F.when(F.expr("hub.grp < grp and " + early.format(m="hub.n", pos2="hub.pos")), F.col("hub.grp"))
+    postings = stored(postings.withColumn("hub", hub).drop("hi"), "shared-shingles")
 
-    close = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    hubs = postings.groupBy("token").agg(F.min(F.struct("grp", "n")).alias("hub"))
-    first = postings.join(hubs, "token").select(F.col("hub.grp").alias("a"), F.col("grp").alias("b"), F.col("hub.n").alias("m"), "n")
-    first = first.where("a < b and " + close).select("a", "b").union(members.where("id != grp").select("grp", "id")).distinct()
+    first = postings.where("hub is not null").select("hub", "grp").union(members.where("id != grp").select("grp", "id")).toDF("a", "b").distinct()
     first = stored(first, "first-pairs")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     links = stored(verified(first, texts, shingle_words, percent), "first-links")
@@ -219,17 +203,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     placed = members.join(reached, F.col("id") == F.col("node"), "left")
     placed = stored(placed.select("id", "grp", "n", F.coalesce("component", "id").alias("c")), "first-components")
     spans = placed.groupBy("grp").agg(F.min("c").alias("c0"), F.max("c").alias("c1"))
-    open_ = postings.join(spans, "grp")
-    apart = open_.groupBy("token").agg(F.min("c0").alias("_lo"), F.max("c1").alias("_hi")).where("_lo < _hi").select("token")
-    open_ = stored(open_.join(apart, "token", "left_semi"), "open-shingles")
+    open_ = postings.drop("hub").join(spans, "grp").withColumns({"lo": F.min("c0").over(same), "hi": F.max("c1").over(same)})
+    open_ = stored(open_.where("lo < hi").drop("lo", "hi"), "open-shingles")
     other = open_.select("token", *(F.col(c).alias(d) for c, d in (("grp", "grp2"), ("n", "m"), ("pos", "pos2"), ("c0", "d0"), ("c1", "d1"))))
-    # The first shingle a similar pair shares leaves enough behind it on both
-    # sides; rows of later ones may go.
-    early = f"(100 + {percent}) * least(n - pos, m - pos2) >= {percent} * (n + m)"
-    met = open_.join(other, "token").where("grp < grp2 and (c0 != d0 or c1 != d1 or c0 != c1) and " + early)
-    met = met.select("grp", "grp2", "n", "m").distinct()
+    met = open_.join(other, "token").where("grp < grp2 and (c0 != d0 or c1 != d1 or c0 != c1) and " + early.format(m="m", pos2="pos2"))
+    met = stored(met.select("grp", "grp2", "n", "m").distinct(), "open-pairs")
     # All they can share are common prefix shingles and one side's remainder.
-    prefixes = sets.join(open_.select("grp").distinct(), F.col("doc_id") == F.col("grp")).select("grp", "prefix")
+    prefixes = sets.where(perhaps_among(met.select(F.explode(F.array("grp", "grp2"))))).select(F.col("doc_id").alias("grp"), "prefix")
     prefixes = stored(prefixes, "open-prefixes")
     met = met.join(prefixes, "grp").join(prefixes.toDF("grp2", "prefix2"), "grp2").where(
         f"(100 + {percent}) * (size(array_intersect(prefix, prefix2)) + greatest(n - size(prefix), m - size(prefix2)))"
